@@ -112,6 +112,10 @@ def with_average_ranks(
     Every side's positions are computed from ``df`` itself, so the sides share one
     input instead of each ranking the output of the previous join.
     """
+    # Saved once: the sizing pass and every side read it instead of recomputing the
+    # input, and the saved copy cuts the lineage before the ranking shuffles.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     biggest = largest_group(df, group_cols)
     out = df
     for value_col, rank_col in sides:

@@ -54,7 +54,8 @@ def _with_map(current: DataFrame) -> DataFrame:
     return current.withColumn("doc", F.from_json("content", "map<string,string>"))
 
 
-def _typed(doc: Column, name: str, dtype: str) -> Column:
+def typed_field(doc: Column, name: str, dtype: str) -> Column:
+    """Key ``name`` of a parsed record cast to ``dtype`` (bare NaN reads as NaN)."""
     raw = doc[name]
     if dtype == "string":
         return raw.alias(name)
@@ -87,7 +88,7 @@ def parse_result_records(current: DataFrame, extras: list[str] | None = None) ->
     return d.select(
         "run_id",
         "file_name",
-        *[_typed(doc, n, t) for n, t in RESULT_FIELDS],
+        *[typed_field(doc, n, t) for n, t in RESULT_FIELDS],
         *[doc[k].alias(k) for k in extras],
     )
 

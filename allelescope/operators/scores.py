@@ -26,20 +26,32 @@ def job_keys(jobs: DataFrame) -> DataFrame:
     return jobs.select("job_pos", *JOB_KEY)
 
 
-def latest_logfc(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
-    """``(job_pos, row_id, logfc)``: the log fold change of each planned job's latest
-    prediction per line. Predictions of jobs outside the plan are ignored."""
-    keyed = preds.withColumn("assay", assay_key("assay"))
-    keyed = with_model_kind(keyed, conventions)
-    planned = keyed.join(
-        jobs.select("job_pos", *JOB_KEY), list(JOB_KEY)
-    ).select(
+def _planned_logfc(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
+    """Prediction rows of planned jobs with their ``job_pos`` and log fold change."""
+    keyed = with_model_kind(preds.withColumn("assay", assay_key("assay")), conventions)
+    return keyed.join(jobs.select("job_pos", *JOB_KEY), list(JOB_KEY)).select(
         "job_pos",
         "row_id",
         F.col("dataset").alias("pred_dataset"),
         "scored_at",
         logfc_expr("pred_allele1", "pred_allele2", F.col("many_tracks")).alias("logfc"),
     )
+
+
+def latest_logfc_with_time(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
+    """Like :func:`latest_logfc`, keeping the ``scored_at`` of the row that won."""
+    return (
+        _planned_logfc(preds, jobs, conventions)
+        .groupBy("job_pos", "row_id", "pred_dataset")
+        .agg(F.max_by(F.struct("logfc", "scored_at"), "scored_at").alias("w"))
+        .select("job_pos", "row_id", "pred_dataset", "w.logfc", "w.scored_at")
+    )
+
+
+def latest_logfc(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
+    """``(job_pos, row_id, logfc)``: the log fold change of each planned job's latest
+    prediction per line. Predictions of jobs outside the plan are ignored."""
+    planned = _planned_logfc(preds, jobs, conventions)
     # The dataset is fixed by the job, so grouping by it too changes nothing and keeps
     # the aggregation buffer fixed-width (a hash aggregation, no sort).
     return (
