@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.shipping import ship_by_value
+
 TILE_WIDTH = 2000
 
 # Tiles read per task.
@@ -148,6 +150,7 @@ def ingest_fasta(
     )
     n = max(1, -(-tiles.count() // tiles_per_task))
     ranged = tiles.repartitionByRange(n, "genome_build", "chrom", "tile").sortWithinPartitions("path", "tile")
+    ship_by_value(__name__)
     return ranged.mapInPandas(_read_tiles, TILE_SCHEMA)
 
 
