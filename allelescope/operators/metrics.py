@@ -251,12 +251,17 @@ def approx_spearman(scores: DataFrame, group_cols: list[str], x: str = "logfc",
         ]
     )
     levels = (points + 1).bit_length()
+    # Negated quantiles in ascending order, built once per group: the count of
+    # quantiles at most v is the size minus the count of negated ones below -v.
+    quantiles = quantiles.select(
+        *g, *[c for s in sides for c in (F.col(f"q_{s}"), F.reverse(F.transform(f"q_{s}", lambda t: -t)).alias(f"n_{s}"))]
+    )
     with_q = pairs.join(broadcast_if_small(quantiles), g)
     ranks = []
     for s in sides:
         q = F.col(f"q_{s}")
         below = count_below(q, F.col(s), levels)
-        at_most = F.size(q) - count_below(F.reverse(F.transform(q, lambda t: -t)), -F.col(s), levels)
+        at_most = F.size(q) - count_below(F.col(f"n_{s}"), -F.col(s), levels)
         ranks.append(((below + at_most) / 2.0).alias(f"r{s}"))
     ranked = with_q.select(*g, *sides, *ranks)
     counts = scores.groupBy(*g).agg(F.count_if(valid_pair(x, y)).cast("bigint").alias("n_valid"))

@@ -39,12 +39,6 @@ def _as_double(arr: Column) -> Column:
     return F.transform(arr, lambda x: x.cast("double"))
 
 
-def _unusable(arr: Column) -> Column:
-    """Null or empty, or holding a null, NaN, zero or negative value."""
-    bad = F.exists(arr, lambda x: x.isNull() | F.isnan(x) | (x <= 0))
-    return arr.isNull() | (F.size(arr) == 0) | F.coalesce(bad, F.lit(True))
-
-
 def _mean(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr)
 
@@ -54,14 +48,23 @@ def logfc_expr(pred1: str | Column, pred2: str | Column, many_tracks: Column) ->
 
     Folded ensembles average the per-fold log ratios; many-track models take the log
     ratio of the track means. Null when either array is null or empty, the lengths
-    differ, or any element is null, NaN, zero or negative.
+    differ, or any element is null, NaN, zero or negative. Elements are widened to
+    double inside the folds, so no array is copied.
     """
-    a1 = _as_double(F.col(pred1) if isinstance(pred1, str) else pred1)
-    a2 = _as_double(F.col(pred2) if isinstance(pred2, str) else pred2)
-    invalid = _unusable(a1) | _unusable(a2) | (F.size(a1) != F.size(a2))
-    per_fold = F.zip_with(a1, a2, lambda x, y: F.log2(y) - F.log2(x))
-    folded = F.aggregate(per_fold, F.lit(0.0), lambda acc, v: acc + v) / F.size(per_fold)
-    tracks = F.log2(_mean(a2)) - F.log2(_mean(a1))
+    a1 = F.col(pred1) if isinstance(pred1, str) else pred1
+    a2 = F.col(pred2) if isinstance(pred2, str) else pred2
+    n = F.size(a1)
+
+    def bad(a: Column) -> Column:
+        return F.coalesce(F.exists(a, lambda x: x.isNull() | F.isnan(x) | (x <= 0)), F.lit(True))
+
+    def total(a: Column) -> Column:
+        return F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
+
+    invalid = a1.isNull() | a2.isNull() | (n == 0) | (n != F.size(a2)) | bad(a1) | bad(a2)
+    per_fold = F.zip_with(a1, a2, lambda x, y: F.log2(y.cast("double")) - F.log2(x.cast("double")))
+    folded = F.aggregate(per_fold, F.lit(0.0), lambda acc, v: acc + v) / n
+    tracks = F.log2(total(a2) / n) - F.log2(total(a1) / n)
     return F.when(invalid, F.lit(None).cast("double")).when(
         F.coalesce(many_tracks, F.lit(False)), tracks
     ).otherwise(folded)
