@@ -117,6 +117,16 @@ def with_average_ranks(
     checkpoint_root(df.sparkSession)
     df = df.checkpoint()
     biggest = largest_group(df, group_cols)
+    if biggest <= rows_per_bucket:
+        # Every group fits one task: rank the rows in place. All sides share one
+        # shuffle by group; the mean rank of v is (rank + rows at most v) / 2.
+        out = df
+        for value_col, rank_col in sides:
+            v = F.col(value_col)
+            w = Window.partitionBy(*group_cols).orderBy(v.asc_nulls_last())
+            at_most = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+            out = out.withColumn(rank_col, F.when(v.isNotNull(), (F.rank().over(w) + at_most) / 2.0))
+        return out
     out = df
     for value_col, rank_col in sides:
         pos = value_positions(df, group_cols, value_col, rows_per_bucket, biggest).select(
