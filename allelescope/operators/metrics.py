@@ -104,18 +104,29 @@ def with_average_rank(
     return df.join(pos, [*group_cols, value_col], "left")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Used where one input feeds several passes (a sizing pass, several rankings):
+    they read the saved rows instead of recomputing them, and the lineage restarts
+    from durable files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def with_average_ranks(
-    df: DataFrame, group_cols: list[str], sides: list[tuple[str, str]], rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, group_cols: list[str], sides: list[tuple[str, str]], rows_per_bucket: int = ROWS_PER_BUCKET,
+    save: bool = True,
 ) -> DataFrame:
     """Add a mean-rank column for each ``(value column, rank column)`` pair.
 
     Every side's positions are computed from ``df`` itself, so the sides share one
-    input instead of each ranking the output of the previous join.
+    input instead of each ranking the output of the previous join. ``save=False``
+    when ``df`` already reads saved rows.
     """
-    # Saved once: the sizing pass and every side read it instead of recomputing the
-    # input, and the saved copy cuts the lineage before the ranking shuffles.
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint()
+    if save:
+        df = saved(df)
     biggest = largest_group(df, group_cols)
     if biggest <= rows_per_bucket:
         # Every group fits one task: rank the rows in place. All sides share one
@@ -156,14 +167,14 @@ def pearson(x: str | Column, y: str | Column) -> Column:
 
 def ranked_pairs(
     scores: DataFrame, group_cols: list[str], x: str = "logfc", y: str = "effect_size",
-    rows_per_bucket: int = ROWS_PER_BUCKET, unsigned: bool = True,
+    rows_per_bucket: int = ROWS_PER_BUCKET, unsigned: bool = True, save: bool = True,
 ) -> DataFrame:
     """Valid pairs with their values, absolute values and mean ranks of each."""
     pairs = scores.where(valid_pair(x, y)).select(
         *group_cols, F.col(x).alias("x"), F.col(y).alias("y"), F.abs(x).alias("ax"), F.abs(y).alias("ay")
     )
     sides = [("x", "rx"), ("y", "ry")] + ([("ax", "rax"), ("ay", "ray")] if unsigned else [])
-    return with_average_ranks(pairs, group_cols, sides, rows_per_bucket)
+    return with_average_ranks(pairs, group_cols, sides, rows_per_bucket, save)
 
 
 def correlation_metrics(
@@ -175,11 +186,12 @@ def correlation_metrics(
     ``n_variants_scored`` counts every row, invalid pairs included; the metrics use
     valid pairs only and are NaN, never null, when undefined.
     """
-    counts = scores.groupBy(*group_cols).agg(
+    base = saved(scores.select(*group_cols, F.col(x).alias("_x"), F.col(y).alias("_y")))
+    counts = base.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n_variants_scored"),
-        F.count_if(valid_pair(x, y)).alias("n_valid"),
+        F.count_if(valid_pair("_x", "_y")).alias("n_valid"),
     )
-    ranked = ranked_pairs(scores, group_cols, x, y, rows_per_bucket)
+    ranked = ranked_pairs(base, group_cols, "_x", "_y", rows_per_bucket, save=False)
     agg = ranked.groupBy(*group_cols).agg(
         pearson("rx", "ry").alias("spearman_signed"),
         pearson("rax", "ray").alias("spearman_unsigned"),
@@ -211,13 +223,14 @@ def spearman_metrics(
     unsigned: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per group: valid pairs and one Spearman correlation (signed, or of absolute values)."""
-    counts = scores.groupBy(*group_cols).agg(F.count_if(valid_pair(x, y)).cast("bigint").alias("n_valid"))
-    pairs = scores.where(valid_pair(x, y)).select(
+    base = saved(scores.select(*group_cols, F.col(x).alias("_x"), F.col(y).alias("_y")))
+    counts = base.groupBy(*group_cols).agg(F.count_if(valid_pair("_x", "_y")).cast("bigint").alias("n_valid"))
+    pairs = base.where(valid_pair("_x", "_y")).select(
         *group_cols,
-        (F.abs(x) if unsigned else F.col(x)).alias("x"),
-        (F.abs(y) if unsigned else F.col(y)).alias("y"),
+        (F.abs("_x") if unsigned else F.col("_x")).alias("x"),
+        (F.abs("_y") if unsigned else F.col("_y")).alias("y"),
     )
-    pairs = with_average_ranks(pairs, group_cols, [("x", "rx"), ("y", "ry")], rows_per_bucket)
+    pairs = with_average_ranks(pairs, group_cols, [("x", "rx"), ("y", "ry")], rows_per_bucket, save=False)
     name = "spearman_unsigned" if unsigned else "spearman_signed"
     agg = pairs.groupBy(*group_cols).agg(pearson("rx", "ry").alias(name))
     return counts.join(agg, list(group_cols), "left").select(
@@ -239,7 +252,7 @@ APPROX_RANK_POINTS = 1000
 
 
 def approx_spearman(scores: DataFrame, group_cols: list[str], x: str = "logfc", y: str = "effect_size",
-                    points: int = APPROX_RANK_POINTS, accuracy: int = 100_000) -> DataFrame:
+                    points: int = APPROX_RANK_POINTS, accuracy: int = 10_000) -> DataFrame:
     """Spearman correlations from approximate ranks, with no shuffle of the rows.
 
     Each group's quantiles (``percentile_approx``, plus the exact minimum) are
@@ -249,8 +262,9 @@ def approx_spearman(scores: DataFrame, group_cols: list[str], x: str = "logfc",
     or a constant side).
     """
     g = list(group_cols)
-    pairs = scores.where(valid_pair(x, y)).select(
-        *g, F.col(x).alias("x"), F.col(y).alias("y"), F.abs(x).alias("ax"), F.abs(y).alias("ay")
+    base = saved(scores.select(*g, F.col(x).alias("_x"), F.col(y).alias("_y")))
+    pairs = base.where(valid_pair("_x", "_y")).select(
+        *g, F.col("_x").alias("x"), F.col("_y").alias("y"), F.abs("_x").alias("ax"), F.abs("_y").alias("ay")
     )
     probs = [i / points for i in range(1, points)]
     sides = ("x", "y", "ax", "ay")
@@ -266,7 +280,7 @@ def approx_spearman(scores: DataFrame, group_cols: list[str], x: str = "logfc",
     quantiles = quantiles.select(
         *g, *[c for s in sides for c in (F.col(f"q_{s}"), F.reverse(F.transform(f"q_{s}", lambda t: -t)).alias(f"n_{s}"))]
     )
-    with_q = pairs.join(broadcast_if_small(quantiles), g)
+    with_q = pairs.join(broadcast_if_small(saved(quantiles)), g)
     ranks = []
     for s in sides:
         q = F.col(f"q_{s}")
@@ -274,7 +288,7 @@ def approx_spearman(scores: DataFrame, group_cols: list[str], x: str = "logfc",
         at_most = F.size(q) - count_below(F.col(f"n_{s}"), -F.col(s), levels)
         ranks.append(((below + at_most) / 2.0).alias(f"r{s}"))
     ranked = with_q.select(*g, *sides, *ranks)
-    counts = scores.groupBy(*g).agg(F.count_if(valid_pair(x, y)).cast("bigint").alias("n_valid"))
+    counts = base.groupBy(*g).agg(F.count_if(valid_pair("_x", "_y")).cast("bigint").alias("n_valid"))
 
     def guarded(rank_a: str, rank_b: str, a: str, b: str) -> Column:
         defined = (F.count(F.lit(1)) >= 3) & (F.max(a) > F.min(a)) & (F.max(b) > F.min(b))

@@ -26,18 +26,32 @@ def job_keys(jobs: DataFrame) -> DataFrame:
     return jobs.select("job_pos", *JOB_KEY)
 
 
-def _planned_logfc(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
-    """Prediction rows of planned jobs with their ``job_pos`` and log fold change."""
+def _planned(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
+    """Prediction rows of planned jobs with their ``job_pos`` and model kind."""
     keyed = with_model_kind(preds.withColumn("assay", assay_key("assay")), conventions)
     return keyed.join(jobs.select("job_pos", *JOB_KEY), list(JOB_KEY)).select(
         "job_pos",
         "row_id",
         F.col("dataset").alias("pred_dataset"),
         "scored_at",
+        "pred_allele1",
+        "pred_allele2",
+        "many_tracks",
+    )
+
+
+def _with_logfc(df: DataFrame) -> DataFrame:
+    return df.select(
+        "job_pos", "row_id", "pred_dataset", "scored_at",
         logfc_expr("pred_allele1", "pred_allele2", F.col("many_tracks")).alias("logfc"),
     )
 
 
+def _planned_logfc(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
+    """Prediction rows of planned jobs with their ``job_pos`` and log fold change."""
+    return _with_logfc(_planned(preds, jobs, conventions))
+
+
 def latest_logfc_with_time(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
     """Like :func:`latest_logfc`, keeping the ``scored_at`` of the row that won."""
     return (
@@ -50,15 +64,25 @@ def latest_logfc_with_time(preds: DataFrame, jobs: DataFrame, conventions: DataF
 
 def latest_logfc(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
     """``(job_pos, row_id, logfc)``: the log fold change of each planned job's latest
-    prediction per line. Predictions of jobs outside the plan are ignored."""
-    planned = _planned_logfc(preds, jobs, conventions)
+    prediction per line. Predictions of jobs outside the plan are ignored.
+
+    Rows are hash-partitioned by ``row_id`` once, for both the merge and the later
+    join to the variant set. A large input is read by many tasks, so the log fold
+    change is computed before that shuffle and only one double per row travels. A
+    small input read by fewer tasks than the cluster has cores carries its arrays
+    through the shuffle instead and computes the log fold change after it, on every
+    core. Both give the same rows.
+    """
+    planned = _planned(preds, jobs, conventions)
+    spark = preds.sparkSession
+    few_inputs = preds.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    if few_inputs:
+        shuffled = _with_logfc(planned.repartition("row_id"))
+    else:
+        shuffled = _with_logfc(planned).repartition("row_id")
     # The dataset is fixed by the job, so grouping by it too changes nothing and keeps
     # the aggregation buffer fixed-width (a hash aggregation, no sort).
-    return (
-        planned.repartition("row_id")
-        .groupBy("job_pos", "row_id", "pred_dataset")
-        .agg(F.max_by("logfc", "scored_at").alias("logfc"))
-    )
+    return shuffled.groupBy("job_pos", "row_id", "pred_dataset").agg(F.max_by("logfc", "scored_at").alias("logfc"))
 
 
 def job_scores_by_pos(

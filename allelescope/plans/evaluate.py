@@ -134,3 +134,15 @@ def evaluate(
 def evaluate_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole evaluation over ``base_dir`` into a fresh folder of the shared work area."""
     return evaluate(spark, base_dir, run_folder(spark, "evaluate_benchmark"))
+
+
+def rerun_incomplete(
+    spark: SparkSession, base_dir: str, out_dir: str, run_id: str, include_errors: bool = True
+) -> DataFrame:
+    """Relaunch the jobs of ``run_id`` that are pending (or, optionally, failed) into
+    ``out_dir``; their new records and partitions replace the old ones."""
+    from .. import queries
+
+    todo = queries.rerun_incomplete_jobs(spark, base_dir, run_id, include_errors)
+    stems = [r.stem for r in todo.select("stem").distinct().collect()]
+    return evaluate(spark, base_dir, out_dir, run_id=run_id, only_stems=stems)

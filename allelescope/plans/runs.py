@@ -128,3 +128,22 @@ def job_scores_table(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs = J.plan_jobs(t.plan_entries)
     scores = S.job_scores(vs, t.allele_predictions, jobs, t.model_conventions)
     return sinks.write_partitioned(scores, os.path.join(run_folder(spark, "job_scores"), "scores"), list(JOB_KEY), spark)
+
+
+def upsert_current_predictions(preds: DataFrame, table_path: str) -> DataFrame:
+    """Merge scorer output into the current-predictions table at ``table_path``: per job
+    and ``row_id`` the latest ``scored_at`` wins (exact repeats collapse). Only the
+    job partitions the new rows touch are rewritten. Returns the table read back."""
+    from ..operators.predictions import PREDICTION_KEY, keyed_predictions
+    from ..streaming import upsert
+
+    rows = keyed_predictions(preds).select(*PREDICTION_KEY, "pred_allele1", "pred_allele2", "scored_at")
+    upsert.upsert_latest(rows, table_path, list(PREDICTION_KEY), "scored_at", list(JOB_KEY))
+    return upsert.read_table(preds.sparkSession, table_path, rows.schema).select(*rows.columns)
+
+
+def current_predictions_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current-predictions table built by upserting all scorer output once."""
+    t = Tables(spark, base_dir)
+    path = os.path.join(run_folder(spark, "current_predictions"), "current")
+    return upsert_current_predictions(t.allele_predictions, path)
