@@ -77,14 +77,16 @@ def value_positions(
         .checkpoint()
     )
     levels = max(1, n_buckets.bit_length())
-    bucketed = vc.join(broadcast_if_small(cuts), g).select(
+    bucketed = vc.join(broadcast_if_small(cuts, row_bytes=8 * n_buckets + 64), g).select(
         *g, value_col, "n_eq", count_below(F.col("cuts"), F.col(value_col), levels).alias("bucket")
     )
     w_in = Window.partitionBy(*g, "bucket").orderBy(value_col).rowsBetween(*running)
     within = bucketed.withColumn("n_lt_in", F.sum("n_eq").over(w_in) - F.col("n_eq"))
     totals = bucketed.groupBy(*g, "bucket").agg(F.sum("n_eq").alias("n_bucket"))
     below = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*g, "bucket", F.coalesce(F.sum("n_bucket").over(below), F.lit(0)).alias("offset"))
+    offsets = saved(
+        totals.select(*g, "bucket", F.coalesce(F.sum("n_bucket").over(below), F.lit(0)).alias("offset"))
+    )
     return within.join(broadcast_if_small(offsets), [*g, "bucket"]).select(
         *g, value_col, "n_eq", (F.col("n_lt_in") + F.col("offset")).alias("n_lt")
     )
@@ -280,7 +282,8 @@ def approx_spearman(scores: DataFrame, group_cols: list[str], x: str = "logfc",
     quantiles = quantiles.select(
         *g, *[c for s in sides for c in (F.col(f"q_{s}"), F.reverse(F.transform(f"q_{s}", lambda t: -t)).alias(f"n_{s}"))]
     )
-    with_q = pairs.join(broadcast_if_small(saved(quantiles)), g)
+    # One row per group holds 2 * len(sides) arrays of about ``points`` doubles.
+    with_q = pairs.join(broadcast_if_small(saved(quantiles), row_bytes=16 * len(sides) * (points + 1) + 64), g)
     ranks = []
     for s in sides:
         q = F.col(f"q_{s}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.bounded import broadcast_if_small
 from ..functions.columns import JOB_KEY, assay_key
 from .jobs import MANY_TRACKS
-from .metrics import value_positions
+from .metrics import saved, value_positions
 
 PREDICTION_KEY = (*JOB_KEY, "row_id")
 
@@ -134,8 +134,11 @@ def late_predictions(preds: DataFrame) -> DataFrame:
     pos = value_positions(keyed, list(JOB_KEY), "t")
     pos = pos.join(counts.select(*JOB_KEY, "n_rows"), list(JOB_KEY))
     k = F.floor((F.col("n_rows") - 1) / 2)
-    median = pos.where((F.col("n_lt") <= k) & (k < F.col("n_lt") + F.col("n_eq"))).select(
-        *JOB_KEY, F.col("t").alias("median_t")
+    # Saved: one row per job, counted by the broadcast check and then joined.
+    median = saved(
+        pos.where((F.col("n_lt") <= k) & (k < F.col("n_lt") + F.col("n_eq"))).select(
+            *JOB_KEY, F.col("t").alias("median_t")
+        )
     )
     late = (
         keyed.join(broadcast_if_small(median), list(JOB_KEY))

@@ -35,3 +35,14 @@ def test_job_key_strings_stay_out_of_the_ranking_shuffles(spark, sf001):
     exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     assert exchanges
     assert not any("accession" in line for line in exchanges if "job_pos" in line)
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from allelescope.functions.bounded import MAX_BROADCAST_BYTES, broadcast_if_small
+
+    df = spark.range(10)
+    assert broadcast_if_small(df) is not df
+    assert broadcast_if_small(df, max_rows=9) is df
+    # Ten rows that are each a tenth of the byte bound plus one byte are too wide.
+    assert broadcast_if_small(df, row_bytes=MAX_BROADCAST_BYTES // 10 + 1) is df
+    assert broadcast_if_small(df, row_bytes=MAX_BROADCAST_BYTES // 10) is not df
