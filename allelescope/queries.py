@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.columns import JOB_KEY
+from .operators import comparisons as C
 from .operators import genome as G
 from .operators import jobs as J
 from .operators import metrics as M
@@ -268,6 +269,19 @@ def metrics_all_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.job_metrics(i.scores_by_pos(significant_only=False), i.jobs)
 
 
+def metrics_by_chromosome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scored count and four correlations of every job on each chromosome."""
+    i = Inputs(spark, base_dir)
+    return C.chromosome_metrics(i.scores_by_pos(), i.jobs)
+
+
+def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlations between the log fold changes of every two models planned on the
+    same dataset, accession and assay, over the significant lines both scored."""
+    i = Inputs(spark, base_dir)
+    return C.model_agreement(i.scores_by_pos(), i.jobs)
+
+
 def pearson_signed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per job: valid pairs and the signed Pearson correlation."""
     i = Inputs(spark, base_dir)
