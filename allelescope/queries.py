@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.columns import JOB_KEY
+from .operators import bootstrap as B
 from .operators import comparisons as C
 from .operators import genome as G
 from .operators import jobs as J
@@ -282,6 +283,13 @@ def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.model_agreement(i.scores_by_pos(), i.jobs)
 
 
+def correlation_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """95% percentile bootstrap intervals of every job's signed correlations (200
+    replicates that resample the significant variant lines)."""
+    i = Inputs(spark, base_dir)
+    return B.correlation_intervals(i.scores_by_pos(), i.jobs)
+
+
 def pearson_signed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per job: valid pairs and the signed Pearson correlation."""
     i = Inputs(spark, base_dir)
