@@ -15,13 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.bounded import collect_small
 from .metrics import METRIC_COLUMNS, correlation_metrics
 from .scores import with_job_key
 
-# Most distinct models one agreement table compares; the pairs grow with its square.
-MAX_MODELS = 64
-
 # Where both models of a pair scored a line: the site, then the two models in name order.
 AGREEMENT_GROUP = ("dataset", "accession", "assay", "model_a", "model_b")
 
@@ -51,32 +47,28 @@ def model_agreement(scores_by_pos: DataFrame, jobs: DataFrame) -> DataFrame:
     lines both models scored with a usable log fold change (``n_shared``) and the
     four correlations between the two models' log fold changes over those lines.
 
-    A line's log fold changes are pivoted into one column per planned model, and
-    only the pairs present on that line are emitted, so the work grows with the
-    scored lines times the pairs each line really has. The grouping by line keeps
-    the ``row_id`` partitioning of the score rows, so the pivot adds no shuffle.
+    Each line's log fold changes are gathered as ``(model, value)`` pairs, at most
+    one per model planned on its site (repeated variant lines collapse first, map
+    side), and only the model pairs present on that line are emitted. Both steps
+    group by line and keep the ``row_id`` partitioning of the score rows, so they
+    add no shuffle, and no model list passes through the driver.
     """
-    planned = jobs.select("model").where(F.col("model").isNotNull()).distinct()
-    models = sorted(r.model for r in collect_small(planned, MAX_MODELS, "planned models"))
     site = ["dataset", "accession", "assay"]
     lines = scores_by_pos.join(jobs.select("job_pos", "model", *site), "job_pos").where(_usable(F.col("logfc")))
-    # One log fold change per job and line; repeated variant lines carry the same one.
-    wide = lines.groupBy("row_id", *site).pivot("model", models).agg(F.max("logfc"))
-
-    pair_type = "array<struct<model_a:string,model_b:string,x:double,y:double>>"
-    candidates = [
-        F.struct(
-            F.lit(a).alias("model_a"),
-            F.lit(b).alias("model_b"),
-            F.col(f"`{a}`").alias("x"),
-            F.col(f"`{b}`").alias("y"),
+    # One log fold change per model and line; repeated variant lines carry the same one.
+    per_model = lines.groupBy("row_id", *site, "model").agg(F.max("logfc").alias("v"))
+    per_line = per_model.groupBy("row_id", *site).agg(F.collect_list(F.struct("model", "v")).alias("m"))
+
+    def partners(a: Column) -> Column:
+        later = F.filter("m", lambda b: b["model"] > a["model"])
+        return F.transform(
+            later,
+            lambda b: F.struct(
+                a["model"].alias("model_a"), b["model"].alias("model_b"), a["v"].alias("x"), b["v"].alias("y")
+            ),
         )
-        for i, a in enumerate(models)
-        for b in models[i + 1:]
-    ]
-    pairs = F.array(*candidates) if candidates else F.array().cast(pair_type)
-    present = F.filter(pairs, lambda p: p["x"].isNotNull() & p["y"].isNotNull())
-    shared = wide.select(*site, F.explode(present).alias("p")).select(
+
+    shared = per_line.select(*site, F.explode(F.flatten(F.transform("m", partners))).alias("p")).select(
         *site, "p.model_a", "p.model_b", "p.x", "p.y"
     )
     m = correlation_metrics(shared, list(AGREEMENT_GROUP), x="x", y="y")
