@@ -119,17 +119,19 @@ def saved(df: DataFrame) -> DataFrame:
 
 def with_average_ranks(
     df: DataFrame, group_cols: list[str], sides: list[tuple[str, str]], rows_per_bucket: int = ROWS_PER_BUCKET,
-    save: bool = True,
+    save: bool = True, biggest: int | None = None,
 ) -> DataFrame:
     """Add a mean-rank column for each ``(value column, rank column)`` pair.
 
     Every side's positions are computed from ``df`` itself, so the sides share one
     input instead of each ranking the output of the previous join. ``save=False``
-    when ``df`` already reads saved rows.
+    when ``df`` already reads saved rows. ``biggest`` bounds the rows of any group
+    when the caller already knows it; otherwise it is measured.
     """
     if save:
         df = saved(df)
-    biggest = largest_group(df, group_cols)
+    if biggest is None:
+        biggest = largest_group(df, group_cols)
     if biggest <= rows_per_bucket:
         # Every group fits one task: rank the rows in place. All sides share one
         # shuffle by group; the mean rank of v is (rank + rows at most v) / 2.
@@ -170,13 +172,14 @@ def pearson(x: str | Column, y: str | Column) -> Column:
 def ranked_pairs(
     scores: DataFrame, group_cols: list[str], x: str = "logfc", y: str = "effect_size",
     rows_per_bucket: int = ROWS_PER_BUCKET, unsigned: bool = True, save: bool = True,
+    biggest: int | None = None,
 ) -> DataFrame:
     """Valid pairs with their values, absolute values and mean ranks of each."""
     pairs = scores.where(valid_pair(x, y)).select(
         *group_cols, F.col(x).alias("x"), F.col(y).alias("y"), F.abs(x).alias("ax"), F.abs(y).alias("ay")
     )
     sides = [("x", "rx"), ("y", "ry")] + ([("ax", "rax"), ("ay", "ray")] if unsigned else [])
-    return with_average_ranks(pairs, group_cols, sides, rows_per_bucket, save)
+    return with_average_ranks(pairs, group_cols, sides, rows_per_bucket, save, biggest)
 
 
 def correlation_metrics(
@@ -189,11 +192,16 @@ def correlation_metrics(
     valid pairs only and are NaN, never null, when undefined.
     """
     base = saved(scores.select(*group_cols, F.col(x).alias("_x"), F.col(y).alias("_y")))
-    counts = base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_variants_scored"),
-        F.count_if(valid_pair("_x", "_y")).alias("n_valid"),
+    # One row per group, saved: it sizes the ranking (the largest group's valid
+    # pairs) and joins the output, so the rows are counted only once.
+    counts = saved(
+        base.groupBy(*group_cols).agg(
+            F.count(F.lit(1)).alias("n_variants_scored"),
+            F.count_if(valid_pair("_x", "_y")).alias("n_valid"),
+        )
     )
-    ranked = ranked_pairs(base, group_cols, "_x", "_y", rows_per_bucket, save=False)
+    biggest = counts.agg(F.max("n_valid")).first()[0] or 0
+    ranked = ranked_pairs(base, group_cols, "_x", "_y", rows_per_bucket, save=False, biggest=biggest)
     agg = ranked.groupBy(*group_cols).agg(
         pearson("rx", "ry").alias("spearman_signed"),
         pearson("rax", "ray").alias("spearman_unsigned"),
@@ -226,13 +234,18 @@ def spearman_metrics(
 ) -> DataFrame:
     """Per group: valid pairs and one Spearman correlation (signed, or of absolute values)."""
     base = saved(scores.select(*group_cols, F.col(x).alias("_x"), F.col(y).alias("_y")))
-    counts = base.groupBy(*group_cols).agg(F.count_if(valid_pair("_x", "_y")).cast("bigint").alias("n_valid"))
+    counts = saved(
+        base.groupBy(*group_cols).agg(F.count_if(valid_pair("_x", "_y")).cast("bigint").alias("n_valid"))
+    )
+    biggest = counts.agg(F.max("n_valid")).first()[0] or 0
     pairs = base.where(valid_pair("_x", "_y")).select(
         *group_cols,
         (F.abs("_x") if unsigned else F.col("_x")).alias("x"),
         (F.abs("_y") if unsigned else F.col("_y")).alias("y"),
     )
-    pairs = with_average_ranks(pairs, group_cols, [("x", "rx"), ("y", "ry")], rows_per_bucket, save=False)
+    pairs = with_average_ranks(
+        pairs, group_cols, [("x", "rx"), ("y", "ry")], rows_per_bucket, save=False, biggest=biggest
+    )
     name = "spearman_unsigned" if unsigned else "spearman_signed"
     agg = pairs.groupBy(*group_cols).agg(pearson("rx", "ry").alias(name))
     return counts.join(agg, list(group_cols), "left").select(
