@@ -29,6 +29,10 @@ SCORE_TABLE_SCHEMA = (
 
 SCORE_COLUMNS = (*JOB_KEY, "row_id", "chrom", "start", "allele1", "allele2", "effect_size", "logfc")
 
+# Each job's rows are split into this many folders by a hash of the line, so a
+# batch rewrites only the folders of the lines it changes, not a whole large job.
+KEY_BUCKETS = 16
+
 
 def batch_scores(preds: DataFrame, variant_set: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
     """Score rows of one batch of predictions, with the ``scored_at`` they came from."""
@@ -48,9 +52,11 @@ def start_scoring(
     table_path: str,
     checkpoint_path: str,
     files_per_batch: int = 1,
+    key_buckets: int = KEY_BUCKETS,
 ) -> StreamingQuery:
     """Start the stream over Parquet prediction files in ``source_dir``; it processes
-    what is there and stops (``availableNow``); start it again for newer files."""
+    what is there and stops (``availableNow``); start it again for newer files.
+    ``key_buckets`` splits each job's folder of the score table (fixed per table)."""
     stream = (
         spark.readStream.schema(PREDICTION_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -59,7 +65,7 @@ def start_scoring(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = batch_scores(batch, variant_set, jobs, conventions)
-        upsert.upsert_latest(rows, table_path, [*JOB_KEY, "row_id"], "scored_at", list(JOB_KEY))
+        upsert.upsert_latest(rows, table_path, [*JOB_KEY, "row_id"], "scored_at", list(JOB_KEY), key_buckets)
 
     return (
         stream.writeStream.foreachBatch(apply)

@@ -5,8 +5,13 @@ already holds in the partitions the batch touches, and those partitions are
 replaced (dynamic partition overwrite). The merge keeps the row with the larger
 ordering value per key, so applying a batch twice (a replay after a restart) gives
 the same table: together with the stream's checkpoint this loses and repeats
-nothing. The merged rows are staged first, because a partition cannot be read and
-overwritten by the same job.
+nothing. The merged rows are staged first, in a new folder of the shared work area,
+because a partition cannot be read and overwritten by the same job.
+
+With ``buckets > 1`` each partition is split further by a hash of the key
+(``key_bucket``), so a batch rewrites only the buckets it touches: a partition that
+holds a large share of the table (one hot job) is not rewritten whole for a few
+changed keys. Readers drop the bucket column.
 """
 
 from __future__ import annotations
@@ -14,6 +19,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from ..session import run_folder
+
+# Partition column that splits each partition by a hash of the key.
+BUCKET_COL = "key_bucket"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -39,31 +50,42 @@ def upsert_latest(
     key_cols: list[str],
     order_col: str,
     partition_cols: list[str],
+    buckets: int = 1,
 ) -> None:
-    """Merge ``batch`` into the table at ``table_path``: per key the latest row wins."""
+    """Merge ``batch`` into the table at ``table_path``: per key the latest row wins.
+    ``buckets`` must stay the same for the life of a table."""
     spark = batch.sparkSession
     fresh = latest_per_key(batch, key_cols, order_col)
+    parts = list(partition_cols)
+    schema = batch.schema
+    if buckets > 1:
+        fresh = fresh.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int"))
+        parts.append(BUCKET_COL)
+        schema = fresh.schema
     if _exists(spark, table_path):
-        touched = fresh.select(*partition_cols).distinct()
-        existing = spark.read.schema(batch.schema).parquet(table_path).join(
-            F.broadcast(touched), partition_cols, "left_semi"
-        )
+        touched = fresh.select(*parts).distinct()
+        existing = spark.read.schema(schema).parquet(table_path).join(F.broadcast(touched), parts, "left_semi")
         merged = latest_per_key(existing.unionByName(fresh), key_cols, order_col)
     else:
         merged = fresh
-    staging = table_path.rstrip("/") + "_staging"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(batch.schema).parquet(staging)
+    staging = run_folder(spark, "upsert_staging")
+    merged.write.parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
+        .partitionBy(*parts)
         .parquet(table_path)
     )
 
 
 def read_table(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """The upserted table, or an empty one before the first batch."""
-    if _exists(spark, table_path):
-        return spark.read.schema(schema).parquet(table_path)
-    return spark.createDataFrame([], schema)
+    """The upserted table (without its bucket column), or an empty one before the
+    first batch."""
+    empty = spark.createDataFrame([], schema)
+    if not _exists(spark, table_path):
+        return empty
+    # The declared types also apply to partition values, so none is re-typed from
+    # its folder name; a table written without buckets reads a null bucket column.
+    with_bucket = StructType([*empty.schema.fields, StructField(BUCKET_COL, IntegerType())])
+    return spark.read.schema(with_bucket).parquet(table_path).select(*empty.columns)
