@@ -6,8 +6,9 @@ Steps, in order:
 2. normalise and filter the variant lines once, for every study, and save the
    variant set partitioned by dataset;
 3. match current predictions to the variant set and save the per-job scores
-   partitioned by job key (dynamic partition overwrite: a rerun of some jobs
-   replaces only their partitions);
+   partitioned by job key (each write is a new version of the table and readers
+   see the newest version of every partition: a rerun of some jobs replaces only
+   their partitions, and nothing is overwritten);
 4. compute every job's metrics and outcome from the saved scores;
 5. write one JSON result record per job, failed or not, partitioned by stem;
 6. write the combined results table and read it back.

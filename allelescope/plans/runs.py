@@ -83,7 +83,7 @@ def collect_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def benchmark_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the combined results durably (overwritten as a whole) and read them back."""
+    """Store the combined results durably (a new whole version of the table) and read them back."""
     t = Tables(spark, base_dir)
     parsed = RR.parse_result_records(RR.current_result_records(t.result_records))
     path = os.path.join(run_folder(spark, "benchmark_table"), "results")
@@ -133,13 +133,13 @@ def job_scores_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_current_predictions(preds: DataFrame, table_path: str) -> DataFrame:
     """Merge scorer output into the current-predictions table at ``table_path``: per job
     and ``row_id`` the latest ``scored_at`` wins (exact repeats collapse). Only the
-    job partitions the new rows touch are rewritten. Returns the table read back."""
+    job partitions the new rows touch get a new version. Returns the table read back."""
     from ..operators.predictions import PREDICTION_KEY, keyed_predictions
     from ..streaming import upsert
 
     rows = keyed_predictions(preds).select(*PREDICTION_KEY, "pred_allele1", "pred_allele2", "scored_at")
     upsert.upsert_latest(rows, table_path, list(PREDICTION_KEY), "scored_at", list(JOB_KEY))
-    return upsert.read_table(preds.sparkSession, table_path, rows.schema).select(*rows.columns)
+    return upsert.read_table(preds.sparkSession, table_path, rows.schema, list(JOB_KEY)).select(*rows.columns)
 
 
 def current_predictions_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,14 +1,28 @@
 """Durable outputs: partitioned tables, result records and manifests.
 
-Partitioned tables are written with dynamic partition overwrite, so writing the
-rows of some partitions (a rerun of some jobs) replaces exactly those partitions
-and keeps the rest. Every writer reads its table back, so callers continue from
-durable files rather than from the lineage that produced them.
+Nothing here deletes or overwrites files. Every write goes to a new version folder
+``<path>/write_version=<id>/`` (ids sort in the order of writing), partitioned
+below it as asked. Readers keep, for every partition value, the rows of the newest
+version that wrote that partition. So writing the rows of some partitions (a rerun
+of some jobs) replaces exactly those partitions and keeps the rest, a whole-table
+write replaces the whole table, and a failed write leaves the table as it was.
+Older versions stay on storage until their owner removes them. Every writer reads
+its table back, so callers continue from durable files rather than from the
+lineage that produced them.
 """
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+# Partition column naming the version folder a row was written in.
+VERSION_COL = "write_version"
 
 # Upper bound on rows per written file.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -19,50 +33,74 @@ MANIFEST_SCHEMA = (
 )
 
 
+def new_version() -> str:
+    """A version id that sorts after every id taken before it on this clock."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def write_version(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", **options) -> str:
+    """Write ``df`` into a new version folder of the table at ``path``; return its id."""
+    version = new_version()
+    w = df.write.format(fmt).options(**options)
+    if partition_cols:
+        w = w.partitionBy(*partition_cols)
+    w.save(os.path.join(path, f"{VERSION_COL}={version}"))
+    return version
+
+
+def read_current(
+    spark: SparkSession, path: str, schema: StructType, partition_cols: list[str], fmt: str = "parquet"
+) -> DataFrame:
+    """The rows of the newest version of every partition of the table at ``path``.
+
+    ``schema`` names every column, partition columns included; its types also apply
+    to partition values, so none is re-typed from its folder name. Partition values
+    are matched null-safely (a null value has its own folder).
+    """
+    full = StructType([*schema.fields, StructField(VERSION_COL, StringType())])
+    t = spark.read.schema(full).format(fmt).load(path)
+    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(partition_cols)]
+    latest = t.groupBy(*keys).agg(F.max(VERSION_COL).alias("_latest"))
+    cond = [t[c].eqNullSafe(latest[f"_key{i}"]) for i, c in enumerate(partition_cols)]
+    kept = t.join(latest, [*cond, t[VERSION_COL] == latest["_latest"]], "left_semi")
+    return kept.select(*schema.fieldNames())
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], spark: SparkSession) -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df``; return the whole table read back.
+    partitions present in ``df``; return the whole current table read back.
 
     Rows are not shuffled by partition value first: a partition holding a large
     share of the rows would then be written by one task. Each task writes its own
     files into the partitions it holds, cut at ``MAX_RECORDS_PER_FILE`` rows.
     """
-    (
-        df.write.mode("overwrite")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-    # Reading with the written schema keeps partition values as written (no type
-    # inference turning an accession like "0123" into a number).
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    write_version(df, path, partition_cols, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    return read_current(spark, path, df.schema, partition_cols).select(*df.columns)
 
 
 def write_table(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    """Overwrite the table at ``path`` as a whole and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Replace the table at ``path`` as a whole and read it back."""
+    write_version(df, path, [])
+    return read_current(spark, path, df.schema, [])
 
 
 def write_result_records(records: DataFrame, path: str) -> None:
-    """One JSON record per job under ``<path>/stem=<stem>/``; a rerun of a job
-    replaces its own folder only. Null fields are written as nulls."""
-    (
-        records.repartition("stem")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy("stem")
-        .json(path)
-    )
+    """One JSON record per job under ``<path>/write_version=<id>/stem=<stem>/``; a
+    rerun of a job replaces its own record only. Null fields are written as nulls."""
+    write_version(records.repartition("stem"), path, ["stem"], "json", ignoreNullFields="false")
+
+
+def read_result_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current record of every job written by :func:`write_result_records`."""
+    return read_current(spark, path, schema, ["stem"], "json")
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Record the jobs a run was asked to do, before any of them runs."""
-    manifest.coalesce(1).write.mode("overwrite").json(path)
+    write_version(manifest.coalesce(1), path, [], "json")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written manifest back with its fixed schema."""
-    return spark.read.schema(MANIFEST_SCHEMA).json(path)
+    """Read the current manifest back with its fixed schema."""
+    schema = spark.createDataFrame([], MANIFEST_SCHEMA).schema
+    return read_current(spark, path, schema, [], "json")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
+from ..plans.sinks import read_current, write_version
 
 TILE_WIDTH = 2000
 
@@ -155,10 +156,12 @@ def ingest_fasta(
 
 
 def write_tiles(tiles: DataFrame, path: str) -> None:
-    """Save tiles as Parquet partitioned by build, replacing only the builds written."""
-    (
-        tiles.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("genome_build")
-        .parquet(path)
-    )
+    """Save tiles as Parquet partitioned by build, replacing only the builds written
+    (a new version of the table; nothing is overwritten)."""
+    write_version(tiles, path, ["genome_build"])
+
+
+def read_tiles(spark: SparkSession, path: str) -> DataFrame:
+    """The current tiles of every build saved by :func:`write_tiles`."""
+    schema = spark.createDataFrame([], TILE_SCHEMA).schema
+    return read_current(spark, path, schema, ["genome_build"])

@@ -66,5 +66,5 @@ def start_collecting(
 
 def current_results(spark: SparkSession, table_path: str) -> DataFrame:
     """The results table kept by the stream: readable current versions only."""
-    t = upsert.read_table(spark, table_path, TABLE_SCHEMA)
+    t = upsert.read_table(spark, table_path, TABLE_SCHEMA, ["run_id"])
     return t.where("readable").select(*STREAM_COLUMNS)

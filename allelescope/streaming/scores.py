@@ -77,4 +77,4 @@ def start_scoring(
 
 def current_scores(spark: SparkSession, table_path: str) -> DataFrame:
     """The score table kept by the stream."""
-    return upsert.read_table(spark, table_path, SCORE_TABLE_SCHEMA).select(*SCORE_COLUMNS)
+    return upsert.read_table(spark, table_path, SCORE_TABLE_SCHEMA, list(JOB_KEY)).select(*SCORE_COLUMNS)

@@ -1,12 +1,12 @@
 """Latest-version upserts into a partitioned Parquet table, one micro-batch at a time.
 
-Each batch is reduced to its latest row per key, merged with the rows the table
-already holds in the partitions the batch touches, and those partitions are
-replaced (dynamic partition overwrite). The merge keeps the row with the larger
-ordering value per key, so applying a batch twice (a replay after a restart) gives
-the same table: together with the stream's checkpoint this loses and repeats
-nothing. The merged rows are staged first, in a new folder of the shared work area,
-because a partition cannot be read and overwritten by the same job.
+Each batch is reduced to its latest row per key and merged with the current rows
+of the partitions the batch touches; the merged partitions are written as a new
+version of the table (see :mod:`allelescope.plans.sinks`: nothing is overwritten,
+and readers see the newest version of every partition). The merge keeps the row
+with the larger ordering value per key, so applying a batch twice (a replay after a
+restart) gives the same table: together with the stream's checkpoint this loses
+and repeats nothing.
 
 With ``buckets > 1`` each partition is split further by a hash of the key
 (``key_bucket``), so a batch rewrites only the buckets it touches: a partition that
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ..session import run_folder
+from ..plans.sinks import read_current, write_version
 
 # Partition column that splits each partition by a hash of the key.
 BUCKET_COL = "key_bucket"
@@ -56,36 +56,24 @@ def upsert_latest(
     ``buckets`` must stay the same for the life of a table."""
     spark = batch.sparkSession
     fresh = latest_per_key(batch, key_cols, order_col)
-    parts = list(partition_cols)
-    schema = batch.schema
-    if buckets > 1:
-        fresh = fresh.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int"))
-        parts.append(BUCKET_COL)
-        schema = fresh.schema
+    fresh = fresh.withColumn(
+        BUCKET_COL, F.pmod(F.xxhash64(*key_cols), F.lit(max(1, buckets))).cast("int")
+    )
+    parts = [*partition_cols, BUCKET_COL]
     if _exists(spark, table_path):
         touched = fresh.select(*parts).distinct()
-        existing = spark.read.schema(schema).parquet(table_path).join(F.broadcast(touched), parts, "left_semi")
+        existing = read_current(spark, table_path, fresh.schema, parts).join(F.broadcast(touched), parts, "left_semi")
         merged = latest_per_key(existing.unionByName(fresh), key_cols, order_col)
     else:
         merged = fresh
-    staging = run_folder(spark, "upsert_staging")
-    merged.write.parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(table_path)
-    )
+    write_version(merged, table_path, parts)
 
 
-def read_table(spark: SparkSession, table_path: str, schema) -> DataFrame:
+def read_table(spark: SparkSession, table_path: str, schema, partition_cols: list[str]) -> DataFrame:
     """The upserted table (without its bucket column), or an empty one before the
-    first batch."""
+    first batch. ``partition_cols`` are those the upserts used."""
     empty = spark.createDataFrame([], schema)
     if not _exists(spark, table_path):
         return empty
-    # The declared types also apply to partition values, so none is re-typed from
-    # its folder name; a table written without buckets reads a null bucket column.
     with_bucket = StructType([*empty.schema.fields, StructField(BUCKET_COL, IntegerType())])
-    return spark.read.schema(with_bucket).parquet(table_path).select(*empty.columns)
+    return read_current(spark, table_path, with_bucket, [*partition_cols, BUCKET_COL]).select(*empty.columns)

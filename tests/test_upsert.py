@@ -24,27 +24,33 @@ def _files(root: str) -> dict[str, set[str]]:
     return out
 
 
-def test_latest_version_wins_replays_change_nothing_and_untouched_buckets_stay(spark):
+def test_latest_version_wins_replays_change_nothing_and_nothing_is_rewritten(spark):
     table = os.path.join(run_folder(spark, "upsert_test"), uuid.uuid4().hex)
     first = [("007", k, float(k), 1) for k in range(40)] + [("j2", k, -float(k), 1) for k in range(10)]
     upsert.upsert_latest(spark.createDataFrame(first, SCHEMA), table, ["job", "k"], "t", ["job"], buckets=4)
     before = _files(table)
-    assert {p.split(os.sep)[0] for p in before} == {"job=007", "job=j2"}
-    assert all(p.split(os.sep)[1].startswith(upsert.BUCKET_COL + "=") for p in before)
+    assert {p.split(os.sep)[1] for p in before} == {"job=007", "job=j2"}
+    assert all(p.split(os.sep)[2].startswith(upsert.BUCKET_COL + "=") for p in before)
 
     # One newer version of key 3 and one older (stale) version of key 5, plus a repeat.
     second = [("007", 3, 30.0, 2), ("007", 5, 50.0, 0), ("007", 3, 30.0, 2)]
     for _ in range(2):  # the second application is a replay
         upsert.upsert_latest(spark.createDataFrame(second, SCHEMA), table, ["job", "k"], "t", ["job"], buckets=4)
 
-    got = sorted(tuple(r) for r in upsert.read_table(spark, table, SCHEMA).collect())
+    got = sorted(tuple(r) for r in upsert.read_table(spark, table, SCHEMA, ["job"]).collect())
     want = {(j, k): (j, k, v, t) for j, k, v, t in first}
     want[("007", 3)] = ("007", 3, 30.0, 2)
     assert got == sorted(want.values())
     # Partition values keep their declared string type ("007" is not read as 7).
-    assert {r.job for r in upsert.read_table(spark, table, SCHEMA).select("job").distinct().collect()} == {"007", "j2"}
+    assert {r.job for r in upsert.read_table(spark, table, SCHEMA, ["job"]).select("job").distinct().collect()} == {"007", "j2"}
 
     after = _files(table)
-    changed = {p for p in before if before[p] != after.get(p)}
-    assert changed, "the touched bucket was rewritten"
-    assert len(changed) <= 2 and all(p.startswith("job=007") for p in changed)
+    # Nothing is deleted or rewritten: every earlier file is still there.
+    assert all(before[p] <= after.get(p, set()) for p in before)
+    # Each later batch wrote a new version holding only the buckets it touched.
+    new = {p for p in after if p not in before}
+    versions = {p.split(os.sep)[0] for p in new}
+    assert len(versions) == 2
+    for v in versions:
+        leaves = {p for p in new if p.startswith(v + os.sep)}
+        assert 1 <= len(leaves) <= 2 and all(os.sep + "job=007" + os.sep in p for p in leaves)
