@@ -48,6 +48,29 @@ def write_version(df: DataFrame, path: str, partition_cols: list[str], fmt: str
     return version
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (assumed so when the filesystem cannot be asked)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    except Exception:
+        return True
+
+
+def _read_written(
+    spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", **options
+) -> DataFrame:
+    """Write ``df`` as a new version and read the current table back. A table that
+    did not exist before has only this version, which is read directly."""
+    fresh = not _exists(spark, path)
+    version = write_version(df, path, partition_cols, fmt, **options)
+    if fresh:
+        own = os.path.join(path, f"{VERSION_COL}={version}")
+        return spark.read.schema(df.schema).format(fmt).load(own).select(*df.columns)
+    return read_current(spark, path, df.schema, partition_cols, fmt).select(*df.columns)
+
+
 def read_current(
     spark: SparkSession, path: str, schema: StructType, partition_cols: list[str], fmt: str = "parquet"
 ) -> DataFrame:
@@ -74,14 +97,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], spark
     share of the rows would then be written by one task. Each task writes its own
     files into the partitions it holds, cut at ``MAX_RECORDS_PER_FILE`` rows.
     """
-    write_version(df, path, partition_cols, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    return read_current(spark, path, df.schema, partition_cols).select(*df.columns)
+    return _read_written(spark, df, path, partition_cols, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
 
 
 def write_table(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     """Replace the table at ``path`` as a whole and read it back."""
-    write_version(df, path, [])
-    return read_current(spark, path, df.schema, [])
+    return _read_written(spark, df, path, [])
 
 
 def write_result_records(records: DataFrame, path: str) -> None:
