@@ -58,6 +58,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return True
 
 
+def _versions(spark: SparkSession, path: str) -> list[str] | None:
+    """Version ids under ``path`` from one directory listing (None when the
+    filesystem cannot be asked)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    except Exception:
+        return None
+    prefix = f"{VERSION_COL}="
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
 def _read_written(
     spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", **options
 ) -> DataFrame:
@@ -80,6 +94,13 @@ def read_current(
     to partition values, so none is re-typed from its folder name. Partition values
     are matched null-safely (a null value has its own folder).
     """
+    if not partition_cols:
+        # A whole-table version replaces the table even when it holds no rows, so
+        # the newest one is found by listing the version folders, not by the rows.
+        versions = _versions(spark, path)
+        if versions:
+            own = os.path.join(path, f"{VERSION_COL}={max(versions)}")
+            return spark.read.schema(schema).format(fmt).load(own).select(*schema.fieldNames())
     full = StructType([*schema.fields, StructField(VERSION_COL, StringType())])
     t = spark.read.schema(full).format(fmt).load(path)
     keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(partition_cols)]
