@@ -73,3 +73,24 @@ def model_agreement(scores_by_pos: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     m = correlation_metrics(shared, list(AGREEMENT_GROUP), x="x", y="y")
     return m.select(*AGREEMENT_GROUP, F.col("n_valid").alias("n_shared"), *METRIC_COLUMNS)
+
+
+def variant_disagreement(scores_by_pos: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per variant line and site (dataset, accession, assay): how many models scored
+    it with a usable log fold change, and the mean, population standard deviation,
+    smallest and largest of their values, to find the variants the models disagree
+    on most. Lines with one usable model have a zero deviation.
+
+    Repeated variant lines collapse to one value per model first (map side); both
+    groupings are by line and keep the ``row_id`` partitioning of the score rows.
+    """
+    site = ["dataset", "accession", "assay"]
+    lines = scores_by_pos.join(jobs.select("job_pos", "model", *site), "job_pos").where(_usable(F.col("logfc")))
+    per_model = lines.groupBy("row_id", *site, "chrom", "start", "model").agg(F.max("logfc").alias("v"))
+    return per_model.groupBy("row_id", *site, "chrom", "start").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_models"),
+        F.avg("v").alias("mean_logfc"),
+        F.stddev_pop("v").alias("sd_logfc"),
+        F.min("v").alias("min_logfc"),
+        F.max("v").alias("max_logfc"),
+    ).select(*site, "row_id", "chrom", "start", "n_models", "mean_logfc", "sd_logfc", "min_logfc", "max_logfc")

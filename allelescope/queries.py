@@ -283,6 +283,13 @@ def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.model_agreement(i.scores_by_pos(), i.jobs)
 
 
+def variant_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per significant variant line and site, the spread of log fold changes across
+    the models that scored it."""
+    i = Inputs(spark, base_dir)
+    return C.variant_disagreement(i.scores_by_pos(), i.jobs)
+
+
 def correlation_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """95% percentile bootstrap intervals of every job's signed correlations (200
     replicates that resample the significant variant lines)."""

@@ -1,4 +1,5 @@
-"""Per-chromosome metrics and model agreement against brute force on small rows.
+"""Per-chromosome metrics, model agreement and variant disagreement against brute
+force on small rows.
 
 The rows are made up for the tests. Expected values come from Python's
 ``statistics.correlation`` over the rows each group should hold.
@@ -46,10 +47,11 @@ def _scores(spark, effects):
     rows = []
     for job, lines in LOGFC.items():
         for row_id, lf in lines.items():
-            rows.append((job, row_id, CHROMS[row_id], effects.get(row_id), lf))
+            rows.append((job, row_id, CHROMS[row_id], 10 * row_id, effects.get(row_id), lf))
     # A repeated variant line: the same job and line twice, with the same values.
-    rows.append((0, 1, "chr1", effects.get(1), 0.5))
-    return spark.createDataFrame(rows, "job_pos int, row_id long, chrom string, effect_size double, logfc double")
+    rows.append((0, 1, "chr1", 10, effects.get(1), 0.5))
+    schema = "job_pos int, row_id long, chrom string, start long, effect_size double, logfc double"
+    return spark.createDataFrame(rows, schema)
 
 
 def _usable(v):
@@ -113,3 +115,22 @@ def test_chromosome_metrics_keep_null_and_empty_chromosomes_apart(spark):
             for name, value in zip(METRIC_COLUMNS, want):
                 assert _close(getattr(r, name), value), (job, chrom, name)
     assert len(got) == len(out) == sum(len({CHROMS[r] for r in LOGFC[j]}) for j in LOGFC)
+
+
+def test_variant_disagreement_matches_brute_force(spark):
+    got = {
+        (r.dataset, r.accession, r.assay, r.row_id): r
+        for r in C.variant_disagreement(_scores(spark, {}), _jobs(spark)).collect()
+    }
+    values = {}
+    for job, dataset, model, accession, assay in JOBS:
+        for row_id, lf in LOGFC[job].items():
+            if _usable(lf):
+                values.setdefault((dataset, accession, assay, row_id), []).append(lf)
+    assert set(got) == set(values)
+    for key, vs in values.items():
+        r = got[key]
+        assert r.n_models == len(vs) and r.chrom == CHROMS[key[3]] and r.start == 10 * key[3]
+        assert _close(r.mean_logfc, statistics.fmean(vs))
+        assert _close(r.sd_logfc, statistics.pstdev(vs))
+        assert (r.min_logfc, r.max_logfc) == (min(vs), max(vs))
