@@ -178,3 +178,26 @@ def run_history(results: DataFrame) -> DataFrame:
             ).alias("last_pearson_signed"),
         )
     )
+
+
+def run_changes(results: DataFrame) -> DataFrame:
+    """Per job stem and successful run: the stem's previous successful run (ordered by
+    ``started_utc``, then ``run_id``; nulls first) and the change of the scored count
+    and of each correlation since then. A stem's first success has null changes.
+
+    The window is partitioned by stem, which holds at most one row per run.
+    """
+    ok = results.where(F.col("status") == "success").withColumn("stem", stem_of_file("file_name"))
+    w = Window.partitionBy("stem").orderBy(F.col("started_utc").asc_nulls_first(), F.col("run_id").asc_nulls_first())
+    changes = [
+        (F.col(c) - F.lag(c).over(w)).alias(f"delta_{c}") for c in ("n_variants_scored", *METRICS)
+    ]
+    return ok.select(
+        "stem",
+        "run_id",
+        F.lag("run_id").over(w).alias("previous_run_id"),
+        "n_variants_scored",
+        *METRICS,
+        *changes,
+    )
+

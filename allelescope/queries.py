@@ -455,6 +455,12 @@ def run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return RR.run_history(Inputs(spark, base_dir).results)
 
 
+def run_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per job stem and successful run, the change of its metrics since the stem's
+    previous successful run."""
+    return RR.run_changes(Inputs(spark, base_dir).results)
+
+
 def best_model_per_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run and dataset, the job with the highest signed Pearson r."""
     return R.best_model_per_dataset(Inputs(spark, base_dir).results)
