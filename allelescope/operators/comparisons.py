@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .metrics import METRIC_COLUMNS, correlation_metrics
+from .metrics import METRIC_COLUMNS, ROWS_PER_BUCKET, correlation_metrics
 from .scores import with_job_key
 
 # Where both models of a pair scored a line: the site, then the two models in name order.
 AGREEMENT_GROUP = ("dataset", "accession", "assay", "model_a", "model_b")
 
 
-def chromosome_metrics(scores_by_pos: DataFrame, jobs: DataFrame) -> DataFrame:
+def chromosome_metrics(scores_by_pos: DataFrame, jobs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Per job and chromosome: scored rows, valid pairs and the four correlations,
     under the same rules as the per-job metrics.
 
@@ -33,7 +33,7 @@ def chromosome_metrics(scores_by_pos: DataFrame, jobs: DataFrame) -> DataFrame:
     keyed = scores_by_pos.withColumn("chrom_missing", F.col("chrom").isNull()).withColumn(
         "chrom", F.coalesce(F.col("chrom"), F.lit(""))
     )
-    m = correlation_metrics(keyed, ["job_pos", "chrom", "chrom_missing"])
+    m = correlation_metrics(keyed, ["job_pos", "chrom", "chrom_missing"], rows_per_bucket=rows_per_bucket)
     m = m.withColumn("chrom", F.when(~F.col("chrom_missing"), F.col("chrom"))).drop("chrom_missing")
     return with_job_key(m, jobs)
 
@@ -42,7 +42,7 @@ def _usable(v: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v)
 
 
-def model_agreement(scores_by_pos: DataFrame, jobs: DataFrame) -> DataFrame:
+def model_agreement(scores_by_pos: DataFrame, jobs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Per dataset, accession, assay and pair of models (``model_a < model_b``): the
     lines both models scored with a usable log fold change (``n_shared``) and the
     four correlations between the two models' log fold changes over those lines.
@@ -71,7 +71,7 @@ def model_agreement(scores_by_pos: DataFrame, jobs: DataFrame) -> DataFrame:
     shared = per_line.select(*site, F.explode(F.flatten(F.transform("m", partners))).alias("p")).select(
         *site, "p.model_a", "p.model_b", "p.x", "p.y"
     )
-    m = correlation_metrics(shared, list(AGREEMENT_GROUP), x="x", y="y")
+    m = correlation_metrics(shared, list(AGREEMENT_GROUP), x="x", y="y", rows_per_bucket=rows_per_bucket)
     return m.select(*AGREEMENT_GROUP, F.col("n_valid").alias("n_shared"), *METRIC_COLUMNS)
 
 

@@ -134,3 +134,21 @@ def test_variant_disagreement_matches_brute_force(spark):
         assert _close(r.mean_logfc, statistics.fmean(vs))
         assert _close(r.sd_logfc, statistics.pstdev(vs))
         assert (r.min_logfc, r.max_logfc) == (min(vs), max(vs))
+
+
+def test_large_group_ranking_gives_the_same_metrics(spark):
+    """With tiny buckets every group takes the range-partitioned ranking used for
+    very large groups; the results must equal the in-place ranking's."""
+    effects = {1: 0.3, 2: -0.5, 3: 0.1, 4: 0.2, 5: 0.9, 6: -0.2, 7: 0.4, 8: 0.0}
+    scores, jobs = _scores(spark, effects), _jobs(spark)
+    for build in (C.chromosome_metrics, C.model_agreement):
+        def key(row):
+            return [str(v) for v in row if not isinstance(v, float)]
+
+        small = sorted((tuple(r) for r in build(scores, jobs).collect()), key=key)
+        large = sorted((tuple(r) for r in build(scores, jobs, rows_per_bucket=2).collect()), key=key)
+        assert len(small) == len(large)
+        for a, b in zip(small, large):
+            for u, v in zip(a, b):
+                assert _close(u, v) if isinstance(u, float) else u == v
+
