@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from allelescope.llm.decontamination import benchmark_overlap
 from allelescope.llm.language_id import learn, with_language
 from allelescope.llm.licence_scan import with_licences
+from allelescope.llm.near_duplicates import near_duplicates
+from allelescope.llm.nearest_vectors import nearest
 from allelescope.llm.repeated_passages import repeated_passages
 from allelescope.llm.source_mix import with_mix
 from allelescope.llm.token_counts import read_ranks, with_token_counts
+from allelescope.llm.warc import read_archives, write_archives
+from allelescope.session import run_folder
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -64,3 +68,21 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     as the corpus, takes of each document."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text", "source")
     return with_mix(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one by id, among all others."""
+    vectors = table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives all pages in a new folder under `spark.checkpoint.dir` and reads the records back."""
+    path = run_folder(spark, "warc")
+    write_archives(table(spark, base_dir, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its least id."""
+    return near_duplicates(table(spark, base_dir, "documents").select("doc_id", "text"))

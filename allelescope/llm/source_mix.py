@@ -121,3 +121,9 @@ def with_mix(
     nth = F.row_number().over(Window.partitionBy("_key", "size", "_salt").orderBy(order, id_col)) + F.col("_before")
     copies = F.when(F.col("size") > 0, F.col("passes") + (nth <= F.col("extra")).cast("long")).otherwise(0)
     return sized.join(planned, ["_key", "size", "_salt"]).withColumn("copies", copies).select(*docs.drop(*new).columns, *new)
+
+
+def mixed(docs: DataFrame, **options) -> DataFrame:
+    """The documents that the mix takes, with `copies` (long): how often each is taken.
+    `options` are those of `with_mix`."""
+    return with_mix(docs, **options).where(F.col("copies") > 0).drop("size", "source_size", "target")
