@@ -98,7 +98,7 @@ def repeated_passages(
     for module in (wd, sk, __name__):
         ship_by_value(module)
     spark = docs.sparkSession
-    bits = sk.bucket_bits(spark)
+    bits = sk.bucket_bits(spark, docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0)
     added = ("n_words", "n_removed", "kept")
     dealt = sk.dealt(docs.drop(*added, "piece"), id_col, sk.piece_count(spark))
 

@@ -24,9 +24,11 @@ def piece_count(spark: SparkSession) -> int:
     return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bucket_bits(spark: SparkSession) -> int:
-    """Leading key bits that choose the bucket: as many buckets as pieces, or more."""
-    return max(1, (piece_count(spark) - 1).bit_length())
+def bucket_bits(spark: SparkSession, text_bytes: int) -> int:
+    """Leading key bits that choose the bucket. A bucket serves about 8 MB of text, so rows
+    between pieces and buckets don't get too small; there are 64 or more, and no more than
+    pieces beyond that."""
+    return (max(64, min(piece_count(spark), text_bytes >> 23)) - 1).bit_length()
 
 
 def sent_keys(piece: int, level: int, keys: np.ndarray, anchors: np.ndarray | None, bits: int, width: int) -> dict:
