@@ -27,18 +27,15 @@ from .scores import with_job_key
 DEFAULT_REPLICATES = 200
 DEFAULT_LEVEL = 0.95
 
-# Weights above this are cut to it: P(Poisson(1) > 12) is below 1e-10.
-MAX_WEIGHT = 12
-
 # 53 random bits per draw, the precision of a double.
 _BITS = 53
 
 
-def _poisson_cdf(max_k: int) -> list[float]:
-    """P(W <= k) for k = 0..max_k - 1, W ~ Poisson(1)."""
+def _poisson_cdf() -> list[float]:
+    """P(W <= k) for k = 0, 1, ..., W ~ Poisson(1), up to where it is 1 in double precision."""
     out, total = [], 0.0
-    for k in range(max_k):
-        total += math.exp(-1.0) / math.factorial(k)
+    while not out or total + math.exp(-1.0) / math.factorial(len(out)) > total:
+        total += math.exp(-1.0) / math.factorial(len(out))
         out.append(total)
     return out
 
@@ -51,8 +48,8 @@ def uniform_draw(seed: int, replicate: Column, key: Column) -> Column:
 
 def poisson_weight(u: Column) -> Column:
     """Inverse Poisson(1) distribution at ``u``: the number of cumulative
-    probabilities below ``u``, at most ``MAX_WEIGHT``."""
-    return sum((F.when(u >= c, 1).otherwise(0) for c in _poisson_cdf(MAX_WEIGHT)), F.lit(0))
+    probabilities below ``u``."""
+    return sum((F.when(u >= c, 1).otherwise(0) for c in _poisson_cdf()), F.lit(0))
 
 
 def bootstrap_weights(rows: DataFrame, replicates: int, seed: int, key: str = "row_id") -> DataFrame:

@@ -38,9 +38,6 @@ RESULT_FIELDS = (
 RESULT_COLUMNS = tuple(name for name, _ in RESULT_FIELDS)
 METRICS = ("spearman_signed", "spearman_unsigned", "pearson_signed", "pearson_unsigned")
 
-# Keys outside the known set are kept as columns; more distinct keys than this is an error.
-MAX_EXTRA_KEYS = 1_000
-
 
 def current_result_records(records: DataFrame) -> DataFrame:
     """The file version on disk: the latest ``modified_at`` per run and file name."""
@@ -50,8 +47,30 @@ def current_result_records(records: DataFrame) -> DataFrame:
     return latest.select("run_id", "file_name", "r.record_id", "r.modified_at", "r.content")
 
 
+def parsed_content(content: Column) -> Column:
+    """A file's content as a map of texts; null unless it is one complete JSON object.
+
+    The parser stops after the first object, so the content is put into another one
+    whose last key is only reached if nothing but white space follows the content."""
+    whole = F.from_json(F.concat(F.lit('{"record":'), content, F.lit(',"end":1}')), "record map<string,string>, end int")
+    return F.when(whole["end"] == 1, whole["record"])
+
+
 def _with_map(current: DataFrame) -> DataFrame:
-    return current.withColumn("doc", F.from_json("content", "map<string,string>"))
+    return current.withColumn("doc", parsed_content(F.col("content")))
+
+
+def _column_names(keys: list[str]) -> dict[str, str]:
+    """A column name for each extra key: the key itself, or with ``extra_`` before it as
+    often as needed where another column has that name in any case."""
+    taken, names = {c.lower() for c in ("run_id", "file_name", *RESULT_COLUMNS)}, {}
+    for key in keys:
+        name = key
+        while name.lower() in taken:
+            name = f"extra_{name}"
+        taken.add(name.lower())
+        names[key] = name
+    return names
 
 
 def typed_field(doc: Column, name: str, dtype: str) -> Column:
@@ -75,7 +94,7 @@ def extra_keys(current: DataFrame) -> list[str]:
         .where(~F.col("k").isin(*RESULT_COLUMNS))
         .distinct()
     )
-    return sorted(r.k for r in collect_small(keys, MAX_EXTRA_KEYS, "extra result keys"))
+    return sorted(r.k for r in keys.collect())
 
 
 def parse_result_records(current: DataFrame, extras: list[str] | None = None) -> DataFrame:
@@ -89,7 +108,7 @@ def parse_result_records(current: DataFrame, extras: list[str] | None = None) ->
         "run_id",
         "file_name",
         *[typed_field(doc, n, t) for n, t in RESULT_FIELDS],
-        *[doc[k].alias(k) for k in extras],
+        *[F.regexp_replace(doc[k], r'^"(NaN|[+-]?Infinity)"$', '$1').alias(name) for k, name in _column_names(extras).items()],
     )
 
 

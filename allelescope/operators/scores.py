@@ -67,19 +67,11 @@ def latest_logfc(preds: DataFrame, jobs: DataFrame, conventions: DataFrame) -> D
     prediction per line. Predictions of jobs outside the plan are ignored.
 
     Rows are hash-partitioned by ``row_id`` once, for both the merge and the later
-    join to the variant set. A large input is read by many tasks, so the log fold
-    change is computed before that shuffle and only one double per row travels. A
-    small input read by fewer tasks than the cluster has cores carries its arrays
-    through the shuffle instead and computes the log fold change after it, on every
-    core. Both give the same rows.
+    join to the variant set. The log fold change is computed before that shuffle, so
+    only one double per row travels.
     """
     planned = _planned(preds, jobs, conventions)
-    spark = preds.sparkSession
-    few_inputs = preds.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    if few_inputs:
-        shuffled = _with_logfc(planned.repartition("row_id"))
-    else:
-        shuffled = _with_logfc(planned).repartition("row_id")
+    shuffled = _with_logfc(planned).repartition("row_id")
     # The dataset is fixed by the job, so grouping by it too changes nothing and keeps
     # the aggregation buffer fixed-width (a hash aggregation, no sort).
     return shuffled.groupBy("job_pos", "row_id", "pred_dataset").agg(F.max_by("logfc", "scored_at").alias("logfc"))

@@ -210,9 +210,10 @@ def _upper_alleles(df: DataFrame) -> DataFrame:
 
 
 def variant_set(variants: DataFrame, specs: list[DatasetSpec], significant_only: bool = True) -> DataFrame:
-    """The scored set: used single-base variants, and with ``significant_only``
+    """The scored set: used single-base variants (all, in studies without a used flag), and with ``significant_only``
     also passing the p-value and label rules. Alleles are upper-cased."""
-    cond = snv_rule() & used_rule()
+    flagged = [s.dataset for s in specs if s.isused_col]
+    cond = snv_rule() & (~F.col("dataset").isin(flagged) | used_rule())
     if significant_only:
         cond = cond & pvalue_rule(specs) & label_rule(specs)
     return _upper_alleles(variants.where(cond))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import logging
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,12 +81,14 @@ def evaluate(
     out_dir: str,
     run_id: str = "run",
     job_id_prefix: str = "job",
-    only_stems: list[str] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Run the evaluation over the input tables in ``base_dir`` into ``out_dir``.
 
-    ``only_stems`` restricts the run to some jobs (a rerun); their score partitions,
-    records and result rows are replaced and the other jobs' outputs are kept.
+    ``only`` (column ``stem``) restricts the run to some jobs (a rerun); their score
+    partitions, records and result rows are replaced, also by nothing, and the other
+    jobs' outputs and the run's manifest are kept. The wall time in a job's record is
+    that of the run, as all jobs are evaluated together.
     Returns the results table as read back from disk.
     """
     t = Tables(spark, base_dir)
@@ -93,17 +96,17 @@ def evaluate(
     specs = V.load_specs(t.dataset_specs)
 
     jobs = J.plan_jobs(t.plan_entries)
-    manifest = J.submit_manifest(t.plan_entries, run_id, job_id_prefix)
-    if only_stems is not None:
-        jobs = jobs.where(F.col("stem").isin(only_stems))
-        manifest = manifest.where(F.col("stem").isin(only_stems))
-    sinks.write_manifest(manifest, out.manifest)
+    started = time.monotonic()
+    if only is None:
+        sinks.write_manifest(J.submit_manifest(t.plan_entries, run_id, job_id_prefix), out.manifest)
+    else:
+        jobs = jobs.join(only.select("stem").distinct(), "stem", "left_semi")
 
     vs = V.variant_set(V.normalize_variants(t.qtl_variants, specs), specs)
     vs = sinks.write_partitioned(vs, out.variant_set, ["dataset"], spark)
 
     scores = S.job_scores(vs, t.allele_predictions, jobs, t.model_conventions)
-    scores = sinks.write_partitioned(scores, out.scores, list(JOB_KEY), spark)
+    scores = sinks.write_partitioned(scores, out.scores, list(JOB_KEY), spark, replaces=jobs)
     jobs_small = jobs.select("job_pos", *JOB_KEY)
     scores_by_pos = scores.join(jobs_small, list(JOB_KEY)).drop(*JOB_KEY)
 
@@ -112,15 +115,18 @@ def evaluate(
     outcomes = S.job_outcomes(jobs, metrics, t.dataset_specs, vs, t.allele_predictions, tracks, t.model_conventions)
     outcomes = outcomes.withColumn("stem", job_stem()).select(*OUTCOME_COLUMNS)
 
-    records = outcomes.select(
+    results = sinks.write_partitioned(outcomes, out.results, ["stem"], spark)
+
+    done = results if only is None else results.join(only.select("stem").distinct(), "stem", "left_semi")
+    records = done.select(
         "stem",
         *JOB_KEY,
         "n_variants_scored",
         *M.METRIC_COLUMNS,
-        F.lit(None).cast("double").alias("wall_time_seconds"),
+        F.lit(time.monotonic() - started).alias("wall_time_seconds"),
         "status",
         "error_message",
-        F.concat(F.lit(out.scores + "/"), F.col("stem")).alias("result_parquet"),
+        F.lit(out.scores).alias("result_parquet"),
         F.lit(None).cast("string").alias("state_log"),
         F.lit(spark.sparkContext.applicationId).alias("slurm_job_id"),
         F.lit(None).cast("string").alias("hostname"),
@@ -128,7 +134,6 @@ def evaluate(
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("started_utc"),
     )
     sinks.write_result_records(records, out.records)
-    results = sinks.write_partitioned(outcomes, out.results, ["stem"], spark)
     return results.select(*OUTCOME_COLUMNS)
 
 
@@ -145,5 +150,4 @@ def rerun_incomplete(
     from .. import queries
 
     todo = queries.rerun_incomplete_jobs(spark, base_dir, run_id, include_errors)
-    stems = [r.stem for r in todo.select("stem").distinct().collect()]
-    return evaluate(spark, base_dir, out_dir, run_id=run_id, only_stems=stems)
+    return evaluate(spark, base_dir, out_dir, run_id=run_id, only=todo)

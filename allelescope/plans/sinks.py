@@ -2,10 +2,12 @@
 
 Nothing here deletes or overwrites files. Every write goes to a new version folder
 ``<path>/write_version=<id>/`` (ids sort in the order of writing), partitioned
-below it as asked. Readers keep, for every partition value, the rows of the newest
-version that wrote that partition. So writing the rows of some partitions (a rerun
-of some jobs) replaces exactly those partitions and keeps the rest, a whole-table
-write replaces the whole table, and a failed write leaves the table as it was.
+below it as asked. Once all its files are there, one more file under
+``<path>/commits/`` names the version and the partitions it replaces, those that
+are now empty included. Readers trust only commits: for every partition value they
+take the newest committed version. So a rerun of some jobs replaces exactly their
+partitions, a whole-table write replaces the whole table, and a write that fails or
+stops half-way leaves the table as it was.
 Older versions stay on storage until their owner removes them. Every writer reads
 its table back, so callers continue from durable files rather than from the
 lineage that produced them.
@@ -16,7 +18,10 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,6 +29,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 # Partition column naming the version folder a row was written in.
 VERSION_COL = "write_version"
 
+# Folder of a table that lists its committed versions.
+COMMITS = "commits"
+
 # Upper bound on rows per written file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -38,87 +46,90 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def write_version(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", **options) -> str:
-    """Write ``df`` into a new version folder of the table at ``path``; return its id."""
+def write_version(
+    df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", replaces: DataFrame | None = None, **options
+) -> str:
+    """Write ``df`` into a new version folder of the table at ``path``, commit it and
+    return its id. It replaces the partitions that ``df`` has rows of, and those listed
+    in ``replaces`` (which has the partition columns)."""
     version = new_version()
+    own = os.path.join(path, f"{VERSION_COL}={version}")
     w = df.write.format(fmt).options(**options)
     if partition_cols:
         w = w.partitionBy(*partition_cols)
-    w.save(os.path.join(path, f"{VERSION_COL}={version}"))
+    w.save(own)
+    written = df.sparkSession.range(1).select()
+    if partition_cols:
+        written = df.sparkSession.read.schema(df.schema).format(fmt).load(own).select(*partition_cols)
+        if replaces is not None:
+            written = written.unionByName(replaces.select(*partition_cols))
+        written = written.distinct()
+    commit = written.withColumn(VERSION_COL, F.lit(version))
+    commit.coalesce(1).write.mode("append").parquet(os.path.join(path, COMMITS))
     return version
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists (assumed so when the filesystem cannot be asked)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-    except Exception:
-        return True
-
-
-def _versions(spark: SparkSession, path: str) -> list[str] | None:
-    """Version ids under ``path`` from one directory listing (None when the
-    filesystem cannot be asked)."""
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has a committed version."""
     try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-    except Exception:
-        return None
-    prefix = f"{VERSION_COL}="
-    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+        return not spark.read.schema(f"{VERSION_COL} STRING").parquet(os.path.join(path, COMMITS)).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def _read_written(
-    spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", **options
+    spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str], replaces: DataFrame | None = None, **options
 ) -> DataFrame:
-    """Write ``df`` as a new version and read the current table back. A table that
-    did not exist before has only this version, which is read directly."""
-    fresh = not _exists(spark, path)
-    version = write_version(df, path, partition_cols, fmt, **options)
-    if fresh:
-        own = os.path.join(path, f"{VERSION_COL}={version}")
-        return spark.read.schema(df.schema).format(fmt).load(own).select(*df.columns)
-    return read_current(spark, path, df.schema, partition_cols, fmt).select(*df.columns)
+    """Write ``df`` as a new version and read the current table back."""
+    write_version(df, path, partition_cols, replaces=replaces, **options)
+    return read_current(spark, path, df.schema, partition_cols).select(*df.columns)
 
 
 def read_current(
-    spark: SparkSession, path: str, schema: StructType, partition_cols: list[str], fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, partition_cols: list[str], fmt: str = "parquet",
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of the newest version of every partition of the table at ``path``.
+    """The rows of the newest committed version of every partition of the table at
+    ``path``, or of the partitions listed in ``only``. Superseded versions are not read.
 
     ``schema`` names every column, partition columns included; its types also apply
     to partition values, so none is re-typed from its folder name. Partition values
     are matched null-safely (a null value has its own folder).
     """
-    if not partition_cols:
-        # A whole-table version replaces the table even when it holds no rows, so
-        # the newest one is found by listing the version folders, not by the rows.
-        versions = _versions(spark, path)
-        if versions:
-            own = os.path.join(path, f"{VERSION_COL}={max(versions)}")
-            return spark.read.schema(schema).format(fmt).load(own).select(*schema.fieldNames())
+    if not is_committed(spark, path):
+        return spark.createDataFrame([], schema)
+    keys = [StructField(c, schema[c].dataType) for c in partition_cols]
+    commits = spark.read.schema(StructType([*keys, StructField(VERSION_COL, StringType())])).parquet(os.path.join(path, COMMITS))
+    if only is not None:
+        matches = [commits[c].eqNullSafe(only[c]) for c in partition_cols]
+        commits = commits.join(only, reduce(and_, matches), "left_semi")
+    latest = commits.groupBy(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(partition_cols)]).agg(F.max(VERSION_COL).alias("_latest"))
+    versions = sorted(r["_latest"] for r in latest.select("_latest").where("_latest is not null").distinct().collect())
+    if not versions:
+        return spark.createDataFrame([], schema)
     full = StructType([*schema.fields, StructField(VERSION_COL, StringType())])
-    t = spark.read.schema(full).format(fmt).load(path)
-    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(partition_cols)]
-    latest = t.groupBy(*keys).agg(F.max(VERSION_COL).alias("_latest"))
-    cond = [t[c].eqNullSafe(latest[f"_key{i}"]) for i, c in enumerate(partition_cols)]
-    kept = t.join(latest, [*cond, t[VERSION_COL] == latest["_latest"]], "left_semi")
-    return kept.select(*schema.fieldNames())
+    folders = [os.path.join(path, f"{VERSION_COL}={v}") for v in versions]
+    t = spark.read.schema(full).format(fmt).option("basePath", path).load(folders)
+    if partition_cols and (only is not None or len(versions) > 1):
+        cond = [t[c].eqNullSafe(latest[f"_key{i}"]) for i, c in enumerate(partition_cols)]
+        t = t.join(latest, [*cond, t[VERSION_COL] == latest["_latest"]], "left_semi")
+    return t.select(*schema.fieldNames())
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], spark: SparkSession) -> DataFrame:
+def write_partitioned(
+    df: DataFrame, path: str, partition_cols: list[str], spark: SparkSession, replaces: DataFrame | None = None
+) -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df``; return the whole current table read back.
+    partitions present in ``df`` or listed in ``replaces``; return the whole current
+    table read back.
 
     Rows are not shuffled by partition value first: a partition holding a large
     share of the rows would then be written by one task. Each task writes its own
     files into the partitions it holds, cut at ``MAX_RECORDS_PER_FILE`` rows.
     """
-    return _read_written(spark, df, path, partition_cols, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    return _read_written(spark, df, path, partition_cols, replaces, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
 
 
 def write_table(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
@@ -138,11 +149,12 @@ def read_result_records(spark: SparkSession, path: str, schema: StructType) -> D
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
-    """Record the jobs a run was asked to do, before any of them runs."""
-    write_version(manifest.coalesce(1), path, [], "json")
+    """Record the jobs a run was asked to do, before any of them runs. Other runs'
+    manifests at ``path`` stay."""
+    write_version(manifest.coalesce(1), path, ["run_id"], "json")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read the current manifest back with its fixed schema."""
     schema = spark.createDataFrame([], MANIFEST_SCHEMA).schema
-    return read_current(spark, path, schema, [], "json")
+    return read_current(spark, path, schema, ["run_id"], "json")

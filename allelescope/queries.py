@@ -70,7 +70,8 @@ class Inputs:
 
     @property
     def results(self) -> DataFrame:
-        return RR.parse_result_records(self.current_records)
+        """Results with the known columns only, which needs no pass for other keys."""
+        return RR.parse_result_records(self.current_records, extras=[])
 
     def run_results(self, run_id: str | None) -> DataFrame:
         """Results of one run; by default the latest run (largest ``run_id``)."""
@@ -415,7 +416,7 @@ def current_result_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_result_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rows of readable result files; extra keys after the known columns."""
-    return Inputs(spark, base_dir).results
+    return RR.parse_result_records(Inputs(spark, base_dir).current_records)
 
 
 def unreadable_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -485,7 +486,7 @@ def rerun_incomplete_jobs(
     if run_id is not None:
         manifest = manifest.where(F.col("run_id") == F.lit(run_id))
     else:
-        latest = results.agg(F.max("run_id").alias("run_id"))
+        latest = manifest.agg(F.max("run_id").alias("run_id"))
         manifest = manifest.join(F.broadcast(latest), "run_id")
     pending = RR.pending_jobs(manifest, results).select("run_id", "manifest_pos", "stem", F.lit("pending").alias("reason"))
     todo = pending

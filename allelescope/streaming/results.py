@@ -33,7 +33,7 @@ TABLE_SCHEMA = (
 
 def parsed_versions(records: DataFrame) -> DataFrame:
     """Every record version typed, with ``readable`` false for empty or cut-off files."""
-    doc = F.from_json("content", "map<string,string>")
+    doc = RR.parsed_content(F.col("content"))
     with_doc = records.select("run_id", "file_name", "modified_at", doc.alias("doc"))
     types = dict(RR.RESULT_FIELDS)
     cols = [RR.typed_field(F.col("doc"), n, types[n]) for n in STREAM_COLUMNS[2:]]

@@ -3,7 +3,7 @@
 Each batch is reduced to its latest row per key and merged with the current rows
 of the partitions the batch touches; the merged partitions are written as a new
 version of the table (see :mod:`allelescope.plans.sinks`: nothing is overwritten,
-and readers see the newest version of every partition). The merge keeps the row
+and readers see the newest committed version of every partition). The merge keeps the row
 with the larger ordering value per key, so applying a batch twice (a replay after a
 restart) gives the same table: together with the stream's checkpoint this loses
 and repeats nothing.
@@ -16,26 +16,17 @@ changed keys. Readers drop the bucket column.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..plans.sinks import read_current, write_version
+from ..session import checkpoint_root
 
 # Partition column that splits each partition by a hash of the key.
 BUCKET_COL = "key_bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True once a batch has committed the table (reading it finds files)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def latest_per_key(df: DataFrame, key_cols: list[str], order_col: str) -> DataFrame:
     """The row with the largest ``order_col`` per key (ties carry equal values)."""
     rest = [c for c in df.columns if c not in key_cols]
@@ -60,12 +51,11 @@ def upsert_latest(
         BUCKET_COL, F.pmod(F.xxhash64(*key_cols), F.lit(max(1, buckets))).cast("int")
     )
     parts = [*partition_cols, BUCKET_COL]
-    if _exists(spark, table_path):
-        touched = fresh.select(*parts).distinct()
-        existing = read_current(spark, table_path, fresh.schema, parts).join(F.broadcast(touched), parts, "left_semi")
-        merged = latest_per_key(existing.unionByName(fresh), key_cols, order_col)
-    else:
-        merged = fresh
+    checkpoint_root(spark)
+    fresh = fresh.checkpoint()
+    touched = fresh.select(*parts).distinct()
+    existing = read_current(spark, table_path, fresh.schema, parts, only=touched)
+    merged = latest_per_key(existing.unionByName(fresh), key_cols, order_col)
     write_version(merged, table_path, parts)
 
 
@@ -73,7 +63,5 @@ def read_table(spark: SparkSession, table_path: str, schema, partition_cols: lis
     """The upserted table (without its bucket column), or an empty one before the
     first batch. ``partition_cols`` are those the upserts used."""
     empty = spark.createDataFrame([], schema)
-    if not _exists(spark, table_path):
-        return empty
     with_bucket = StructType([*empty.schema.fields, StructField(BUCKET_COL, IntegerType())])
     return read_current(spark, table_path, with_bucket, [*partition_cols, BUCKET_COL]).select(*empty.columns)

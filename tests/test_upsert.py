@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from allelescope.plans import sinks
 from allelescope.session import run_folder
 from allelescope.streaming import upsert
 
@@ -19,7 +20,7 @@ def _files(root: str) -> dict[str, set[str]]:
     out = {}
     for d, _, names in os.walk(root):
         parquet = {n for n in names if n.endswith(".parquet")}
-        if parquet:
+        if parquet and os.path.basename(d) != sinks.COMMITS:
             out[os.path.relpath(d, root)] = parquet
     return out
 
