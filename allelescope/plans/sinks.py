@@ -3,7 +3,7 @@
 Nothing here deletes or overwrites files. Every write goes to a new version folder
 ``<path>/write_version=<id>/`` (ids sort in the order of writing), partitioned
 below it as asked. Once all its files are there, one more file under
-``<path>/commits/`` names the version and the partitions it replaces, those that
+``<path>/_commits/`` names the version and the partitions it replaces, those that
 are now empty included. Readers trust only commits: for every partition value they
 take the newest committed version. So a rerun of some jobs replaces exactly their
 partitions, a whole-table write replaces the whole table, and a write that fails or
@@ -29,8 +29,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 # Partition column naming the version folder a row was written in.
 VERSION_COL = "write_version"
 
-# Folder of a table that lists its committed versions.
-COMMITS = "commits"
+# Folder of a table that lists its committed versions; hidden from readers of the files.
+COMMITS = "_commits"
 
 # Upper bound on rows per written file.
 MAX_RECORDS_PER_FILE = 5_000_000
