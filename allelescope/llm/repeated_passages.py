@@ -81,11 +81,12 @@ def _rows(columns: dict) -> pa.Table:
 
 
 def _piece_of(table: pa.Table) -> int:
-    return table.column("piece")[0].as_py()
+    return table.column(sk.PIECE)[0].as_py()
 
 
 def repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
+    added: tuple[str, str, str] = ("n_words", "n_removed", "kept"),
 ) -> DataFrame:
     """`docs` with `n_words`, `n_removed` and `kept`: the text's words that no repeated
     window covers, joined by single spaces.
@@ -93,14 +94,13 @@ def repeated_passages(
     Windows are judged on the texts as given, so every copy of a repeated passage goes.
     A null or empty text has no words and an empty `kept`; a text shorter than the window
     loses nothing; an empty table gives an empty one. Rows that are equal in all columns
-    count as separate texts. Columns named like the three new ones, or `piece`, are replaced.
+    count as separate texts. `added` names the new columns; columns of those names are replaced.
     """
     for module in (wd, sk, __name__):
         ship_by_value(module)
     spark = docs.sparkSession
     bits = sk.bucket_bits(spark, docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0)
-    added = ("n_words", "n_removed", "kept")
-    dealt = sk.dealt(docs.drop(*added, "piece"), id_col, sk.piece_count(spark))
+    dealt = sk.dealt(docs.drop(*added), id_col, sk.piece_count(spark))
 
     def probes(table: pa.Table) -> pa.Table:
         keys, anchors = _all_probes(_texts(table, text_col), window)
@@ -135,13 +135,13 @@ def repeated_passages(
                 if n_removed[k]:
                     own = [own[at] for at in np.flatnonzero(keep[a:b])]
                 kept[k] = b" ".join(own)
-        out = table.drop_columns(["piece"])
+        out = table.drop_columns([sk.PIECE])
         for name, values in zip(added, (pa.array(n_words), pa.array(n_removed), pa.array(kept, pa.binary()).cast(pa.string()))):
             out = out.append_column(name, values)
         return out
 
-    schema = T.StructType([*dealt.drop("piece").schema.fields]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
-    by_piece = dealt.groupBy("piece")
+    schema = T.StructType([*dealt.drop(sk.PIECE).schema.fields]).add(added[0], "long").add(added[1], "long").add(added[2], "string")
+    by_piece = dealt.groupBy(sk.PIECE)
     hits = sk.shared_keys(by_piece.applyInArrow(probes, sk.SENT), 4)
     wide = by_piece.cogroup(hits.groupBy("piece")).applyInArrow(extensions, sk.SENT)
     answers = hits.unionByName(sk.shared_keys(wide, 8))
@@ -151,6 +151,6 @@ def repeated_passages(
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """`docs` without their repeated passages, in the same columns. A text that loses
     nothing stays as it is, white space included."""
-    found = repeated_passages(docs, id_col, text_col, window)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col(text_col))
+    found = repeated_passages(docs, id_col, text_col, window, added=("__words", "__removed", "__kept"))
+    text = F.when(F.col("__removed") > 0, F.col("__kept")).otherwise(F.col(text_col))
     return found.withColumn(text_col, text).select(*docs.columns)

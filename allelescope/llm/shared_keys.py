@@ -100,6 +100,10 @@ def read_answer(answers: pa.Table, level: int, distinct: np.ndarray, bits: int)
     return shared
 
 
+#: Column of dealt documents that holds their piece.
+PIECE = "__piece"
+
+
 def dealt(docs: DataFrame, id_col: str, pieces: int) -> DataFrame:
-    """`docs` with the piece of each document, by its id, as column `piece`."""
-    return docs.withColumn("piece", F.pmod(F.xxhash64(F.col(id_col)), F.lit(pieces)))
+    """`docs` with the piece of each document, by its id, as column `PIECE`."""
+    return docs.withColumn(PIECE, F.pmod(F.xxhash64(F.col(id_col)), F.lit(pieces)))

@@ -7,7 +7,7 @@ does not depend on how many texts a task has; one very long text makes a block o
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,11 +41,6 @@ def blocks(texts: Sequence[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[t
         yield start, len(texts)
 
 
-def encoded(texts: Iterable[str | None]) -> list[bytes]:
-    """UTF-8 of each text; null is empty."""
-    return [text.encode("utf-8", "replace") if isinstance(text, str) else b"" for text in texts]
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values whose every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(30))) * MIX_A
