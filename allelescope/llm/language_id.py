@@ -29,7 +29,7 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     ranked = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(id_col, lang_col)
     chosen = usable.withColumn("nth", F.row_number().over(ranked)).where(F.col("nth") <= docs_per_language)
-    sample = labelled.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(lang_col, text_col).collect()
+    sample = labelled.select(id_col, lang_col, text_col).join(F.broadcast(chosen), [id_col, lang_col]).select(lang_col, text_col).collect()
     if not sample:
         raise ValueError("no labelled text to learn languages from")
     counts: dict[str, dict[bytes, int]] = {}

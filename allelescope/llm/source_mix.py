@@ -108,6 +108,7 @@ def with_mix(
     lengths = parts.groupBy(F.col("_key").alias("key"), "size").agg(F.sum("n").alias("n")).join(wanted, "key")
 
     def plan(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("size")  # rows arrive in any order, and the fit depends on it
         sizes, counts, total = own["size"].to_numpy(), own["n"].to_numpy(), int(own["source_size"].iloc[0])
         budget = round(own["target"].iloc[0])
         passes = min(budget // total, most) if total else 0
