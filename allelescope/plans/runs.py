@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import JOB_KEY
+from ..operators import ensemble
 from ..operators import jobs as J
 from ..operators import reports as R
 from ..operators import results as RR
 from ..operators import scores as S
+from ..operators import signals
 from ..operators import variants as V
 from ..session import run_folder
 from ..sources.tables import Tables
@@ -130,6 +132,33 @@ def job_scores_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.write_partitioned(scores, os.path.join(run_folder(spark, "job_scores"), "scores"), list(JOB_KEY), spark)
 
 
+def independent_signals(spark: SparkSession, base_dir: str, distance: int = signals.DEFAULT_DISTANCE) -> DataFrame:
+    """Every job's correlations over independent signals only: of the significant variants
+    closer than ``distance`` bases the strongest stands for all. The kept variants are saved."""
+    t = Tables(spark, base_dir)
+    specs = V.load_specs(t.dataset_specs)
+    vs = V.variant_set(V.normalize_variants(t.qtl_variants, specs), specs)
+    path = os.path.join(run_folder(spark, "independent_signals"), "kept")
+    kept = sinks.write_table(signals.independent_signals(vs, distance), path, spark)
+    jobs = J.plan_jobs(t.plan_entries)
+    scores = S.job_scores_by_pos(vs, t.allele_predictions, jobs, t.model_conventions)
+    return signals.signal_metrics(scores, kept, jobs)
+
+
+def combined_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per study, whether a weighted combination of its jobs beats the best of them on
+    chromosomes it did not learn from. The weights of every held-out chromosome are saved."""
+    t = Tables(spark, base_dir)
+    specs = V.load_specs(t.dataset_specs)
+    vs = V.variant_set(V.normalize_variants(t.qtl_variants, specs), specs)
+    jobs = J.plan_jobs(t.plan_entries)
+    scores = S.job_scores_by_pos(vs, t.allele_predictions, jobs, t.model_conventions)
+    rows, studies = ensemble.complete_rows(scores, jobs)
+    path = os.path.join(run_folder(spark, "combined_model"), "weights")
+    weights = sinks.write_table(ensemble.held_out_weights(rows), path, spark)
+    return ensemble.combined_model(rows, studies, weights, jobs)
+
+
 def upsert_current_predictions(preds: DataFrame, table_path: str) -> DataFrame:
     """Merge scorer output into the current-predictions table at ``table_path``: per job
     and ``row_id`` the latest ``scored_at`` wins (exact repeats collapse). Only the

@@ -18,6 +18,7 @@ from .operators import genome as G
 from .operators import jobs as J
 from .operators import metrics as M
 from .operators import predictions as P
+from .operators import replication, separation
 from .operators import reports as R
 from .operators import results as RR
 from .operators import scores as S
@@ -291,6 +292,23 @@ def variant_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.variant_disagreement(i.scores_by_pos(), i.jobs)
 
 
+def study_replication(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well every study's measured effects predict every other's at shared variants:
+    the ceiling against which to read the models' correlations."""
+    i = Inputs(spark, base_dir)
+    return replication.study_replication(i.variant_set(), i.variant_set(significant_only=False))
+
+
+def control_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the size of each job's predicted effects tells its study's significant
+    variants from the others, in studies with a p-value or label rule."""
+    i = Inputs(spark, base_dir)
+    jobs = i.jobs.where(F.col("dataset").isin(separation.ruled_studies(i.specs)))
+    rows = separation.with_significance(i.variant_set(significant_only=False), i.specs)
+    scores = S.job_scores_by_pos(rows, i.t.allele_predictions, jobs, i.t.model_conventions, extra=("significant",))
+    return separation.control_separation(scores, jobs)
+
+
 def correlation_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """95% percentile bootstrap intervals of every job's signed correlations (200
     replicates that resample the significant variant lines)."""
