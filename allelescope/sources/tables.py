@@ -15,6 +15,7 @@ TABLE_NAMES = (
     "model_conventions",
     "accession_dirs",
     "track_catalog",
+    "model_weights",
     "report_subsets",
     "allele_predictions",
     "job_manifest",
