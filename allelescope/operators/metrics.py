@@ -27,9 +27,6 @@ from ..session import checkpoint_root
 # Largest number of distinct values of one group sorted in a single task.
 ROWS_PER_BUCKET = 2_000_000
 
-# Upper bound on the number of value ranges a group is cut into.
-MAX_BUCKETS = 1 << 16
-
 NAN = float("nan")
 
 METRIC_COLUMNS = ("spearman_signed", "spearman_unsigned", "pearson_signed", "pearson_unsigned")
@@ -66,7 +63,7 @@ def value_positions(
         w = Window.partitionBy(*g).orderBy(value_col).rowsBetween(*running)
         return vc.withColumn("n_lt", F.sum("n_eq").over(w) - F.col("n_eq"))
 
-    n_buckets = min(math.ceil(biggest / rows_per_bucket), MAX_BUCKETS)
+    n_buckets = math.ceil(biggest / rows_per_bucket)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     accuracy = max(10_000, 20 * n_buckets)
     checkpoint_root(df.sparkSession)

@@ -87,9 +87,9 @@ class DatasetSpec:
         return out
 
 
-def load_specs(specs: DataFrame) -> list[DatasetSpec]:
-    """Read the spec table (small, bounded) into spec objects."""
-    rows = collect_small(specs.select(*SPEC_FIELDS), MAX_SPECS, "dataset_specs")
+def load_specs(specs: DataFrame, max_specs: int = MAX_SPECS) -> list[DatasetSpec]:
+    """Read the spec table into spec objects; an error if it has more than ``max_specs`` rows."""
+    rows = collect_small(specs.select(*SPEC_FIELDS), max_specs, "dataset_specs")
     out = []
     for r in rows:
         d = r.asDict()

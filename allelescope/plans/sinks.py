@@ -125,11 +125,11 @@ def write_partitioned(
     partitions present in ``df`` or listed in ``replaces``; return the whole current
     table read back.
 
-    Rows are not shuffled by partition value first: a partition holding a large
-    share of the rows would then be written by one task. Each task writes its own
-    files into the partitions it holds, cut at ``MAX_RECORDS_PER_FILE`` rows.
+    Rows are rebalanced by partition value first, which brings small partitions together
+    and splits large ones, so the number of files follows the data and a partition
+    holding a large share of the rows is still written by many tasks.
     """
-    return _read_written(spark, df, path, partition_cols, replaces, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    return _read_written(spark, df.hint("rebalance", *partition_cols), path, partition_cols, replaces, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
 
 
 def write_table(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
