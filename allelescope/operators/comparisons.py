@@ -2,9 +2,9 @@
 
 ``chromosome_metrics`` splits each job's correlations by chromosome, to show whether
 one chromosome drives a job's result. ``model_agreement`` compares models with each
-other rather than with the measured effects: for two models planned on the same
-dataset, accession and assay, how closely do their log fold changes agree on the
-lines both scored?
+other rather than with the measured effects: how closely do a model's log fold
+changes follow the mean of the other models planned on the same dataset, accession
+and assay?
 
 Both reuse :func:`allelescope.operators.metrics.correlation_metrics`, so their
 Spearman ranks are exact and no group is sorted in one task however large it is.
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from .metrics import METRIC_COLUMNS, ROWS_PER_BUCKET, correlation_metrics
 from .scores import with_job_key
 
-# Where both models of a pair scored a line: the site, then the two models in name order.
-AGREEMENT_GROUP = ("dataset", "accession", "assay", "model_a", "model_b")
+# The site, then the model that is compared with the others on it.
+AGREEMENT_GROUP = ("dataset", "accession", "assay", "model")
 
 
 def chromosome_metrics(scores_by_pos: DataFrame, jobs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -43,35 +43,29 @@ def _usable(v: Column) -> Column:
 
 
 def model_agreement(scores_by_pos: DataFrame, jobs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Per dataset, accession, assay and pair of models (``model_a < model_b``): the
-    lines both models scored with a usable log fold change (``n_shared``) and the
-    four correlations between the two models' log fold changes over those lines.
-
-    Each line's log fold changes are gathered as ``(model, value)`` pairs, at most
-    one per model planned on its site (repeated variant lines collapse first, map
-    side), and only the model pairs present on that line are emitted. Both steps
-    group by line and keep the ``row_id`` partitioning of the score rows, so they
-    add no shuffle, and no model list passes through the driver.
+    """Per dataset, accession, assay and model: the lines that this model and at least
+    one other scored with a usable log fold change (``n_shared``), and the four
+    correlations over those lines between the model's log fold change and the mean of
+    the others' on that line.
+
+    A line yields one row per model, however many models scored it. Its log fold changes
+    are gathered in model order, at most one per model planned on its site (repeated
+    variant lines collapse first, map side), so equal lines have exactly equal means.
+    Both steps group by line and keep the ``row_id`` partitioning of the score rows.
     """
     site = ["dataset", "accession", "assay"]
     lines = scores_by_pos.join(jobs.select("job_pos", "model", *site), "job_pos").where(_usable(F.col("logfc")))
     # One log fold change per model and line; repeated variant lines carry the same one.
     per_model = lines.groupBy("row_id", *site, "model").agg(F.max("logfc").alias("v"))
-    per_line = per_model.groupBy("row_id", *site).agg(F.collect_list(F.struct("model", "v")).alias("m"))
-
-    def partners(a: Column) -> Column:
-        later = F.filter("m", lambda b: b["model"] > a["model"])
-        return F.transform(
-            later,
-            lambda b: F.struct(
-                a["model"].alias("model_a"), b["model"].alias("model_b"), a["v"].alias("x"), b["v"].alias("y")
-            ),
-        )
-
-    shared = per_line.select(*site, F.explode(F.flatten(F.transform("m", partners))).alias("p")).select(
-        *site, "p.model_a", "p.model_b", "p.x", "p.y"
-    )
-    m = correlation_metrics(shared, list(AGREEMENT_GROUP), x="x", y="y", rows_per_bucket=rows_per_bucket)
+    per_line = per_model.groupBy("row_id", *site).agg(F.sort_array(F.collect_list(F.struct("model", "v"))).alias("m"))
+
+    def against_others(own: Column) -> Column:
+        others = F.filter("m", lambda o: o["model"] != own["model"])
+        total = F.aggregate(others, F.lit(0.0), lambda t, o: t + o["v"])
+        return F.struct(own["model"].alias("model"), own["v"].alias("x"), (total / F.size(others)).alias("y"))
+
+    shared = per_line.where(F.size("m") > 1).select(*site, F.explode(F.transform("m", against_others)).alias("p"))
+    m = correlation_metrics(shared.select(*site, "p.*"), list(AGREEMENT_GROUP), x="x", y="y", rows_per_bucket=rows_per_bucket)
     return m.select(*AGREEMENT_GROUP, F.col("n_valid").alias("n_shared"), *METRIC_COLUMNS)
 
 

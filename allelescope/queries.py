@@ -279,8 +279,8 @@ def metrics_by_chromosome(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Correlations between the log fold changes of every two models planned on the
-    same dataset, accession and assay, over the significant lines both scored."""
+    """How closely each model's log fold changes follow the mean of the other models
+    planned on the same dataset, accession and assay, over the significant lines."""
     i = Inputs(spark, base_dir)
     return C.model_agreement(i.scores_by_pos(), i.jobs)
 

@@ -1,5 +1,5 @@
 -- with: normalized, unfiltered, vs, jobs, current, lf, usable
-SELECT dataset, accession, assay, model_a, model_b, count(*) AS n_shared,
+SELECT dataset, accession, assay, model, count(*) AS n_shared,
   CASE WHEN count(*) >= 3 AND max(rx) > min(rx) AND max(ry) > min(ry)
        THEN covar_pop(rx, ry) / (stddev_pop(rx) * stddev_pop(ry)) ELSE 'NaN'::DOUBLE END AS spearman_signed,
   CASE WHEN count(*) >= 3 AND max(rax) > min(rax) AND max(ray) > min(ray)
@@ -10,17 +10,18 @@ SELECT dataset, accession, assay, model_a, model_b, count(*) AS n_shared,
        THEN covar_pop(ax, ay) / (stddev_pop(ax) * stddev_pop(ay)) ELSE 'NaN'::DOUBLE END AS pearson_unsigned
 FROM (
   SELECT *,
-    rank() OVER (PARTITION BY dataset, accession, assay, model_a, model_b ORDER BY x)
-      + (count(*) OVER (PARTITION BY dataset, accession, assay, model_a, model_b, x) - 1) / 2.0 AS rx,
-    rank() OVER (PARTITION BY dataset, accession, assay, model_a, model_b ORDER BY y)
-      + (count(*) OVER (PARTITION BY dataset, accession, assay, model_a, model_b, y) - 1) / 2.0 AS ry,
-    rank() OVER (PARTITION BY dataset, accession, assay, model_a, model_b ORDER BY ax)
-      + (count(*) OVER (PARTITION BY dataset, accession, assay, model_a, model_b, ax) - 1) / 2.0 AS rax,
-    rank() OVER (PARTITION BY dataset, accession, assay, model_a, model_b ORDER BY ay)
-      + (count(*) OVER (PARTITION BY dataset, accession, assay, model_a, model_b, ay) - 1) / 2.0 AS ray
+    rank() OVER (PARTITION BY dataset, accession, assay, model ORDER BY x)
+      + (count(*) OVER (PARTITION BY dataset, accession, assay, model, x) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY dataset, accession, assay, model ORDER BY y)
+      + (count(*) OVER (PARTITION BY dataset, accession, assay, model, y) - 1) / 2.0 AS ry,
+    rank() OVER (PARTITION BY dataset, accession, assay, model ORDER BY ax)
+      + (count(*) OVER (PARTITION BY dataset, accession, assay, model, ax) - 1) / 2.0 AS rax,
+    rank() OVER (PARTITION BY dataset, accession, assay, model ORDER BY ay)
+      + (count(*) OVER (PARTITION BY dataset, accession, assay, model, ay) - 1) / 2.0 AS ray
   FROM (
-    SELECT a.dataset, a.accession, a.assay, a.model AS model_a, b.model AS model_b,
-           a.logfc AS x, b.logfc AS y, abs(a.logfc) AS ax, abs(b.logfc) AS ay
-    FROM usable a JOIN usable b USING (dataset, accession, assay, row_id)
-    WHERE a.model < b.model))
+    SELECT *, abs(x) AS ax, abs(y) AS ay FROM (
+      SELECT a.dataset, a.accession, a.assay, a.model, a.row_id, a.logfc AS x, avg(b.logfc ORDER BY b.model) AS y
+      FROM usable a JOIN usable b USING (dataset, accession, assay, row_id)
+      WHERE a.model <> b.model
+      GROUP BY a.dataset, a.accession, a.assay, a.model, a.row_id, a.logfc)))
 GROUP BY ALL

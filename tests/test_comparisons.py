@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import statistics
-from itertools import combinations
 
 from allelescope.operators import comparisons as C
 from allelescope.operators.metrics import METRIC_COLUMNS
@@ -77,22 +76,23 @@ def _close(a, b):
 
 
 def test_model_agreement_matches_brute_force(spark):
-    got = {
-        (r.dataset, r.accession, r.assay, r.model_a, r.model_b): r
-        for r in C.model_agreement(_scores(spark, {}), _jobs(spark)).collect()
-    }
-    want = {}
+    out = C.model_agreement(_scores(spark, {}), _jobs(spark)).collect()
+    got = {(r.dataset, r.accession, r.assay, r.model): r for r in out}
     sites = {}
     for job, dataset, model, accession, assay in JOBS:
         sites.setdefault((dataset, accession, assay), []).append((model, job))
+    want = {}
     for site, members in sites.items():
-        for (ma, ja), (mb, jb) in combinations(sorted(members), 2):
-            shared = sorted(r for r in LOGFC[ja] if _usable(LOGFC[ja][r]) and r in LOGFC[jb] and _usable(LOGFC[jb][r]))
-            if shared:
-                xs = [LOGFC[ja][r] for r in shared]
-                ys = [LOGFC[jb][r] for r in shared]
-                want[(*site, ma, mb)] = (len(shared), _metrics(xs, ys))
-    assert set(got) == set(want)
+        for model, job in members:
+            xs, ys = [], []
+            for row_id, own in LOGFC[job].items():
+                others = [LOGFC[j][row_id] for m, j in members if m != model and _usable(LOGFC[j].get(row_id))]
+                if _usable(own) and others:
+                    xs.append(own)
+                    ys.append(statistics.fmean(others))
+            if xs:
+                want[(*site, model)] = (len(xs), _metrics(xs, ys))
+    assert len(out) == len(got) and set(got) == set(want)
     for key, (n, metrics) in want.items():
         assert got[key].n_shared == n, key
         for name, value in zip(METRIC_COLUMNS, metrics):
