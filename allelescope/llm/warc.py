@@ -97,11 +97,9 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = LEAST_REVIS
     ship_by_value(__name__)
     html = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     own = pages.select(F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"), html.alias("payload"), F.sha1(html).alias("digest"))
-    long = F.octet_length(html) >= least_revisit
-    groups = pages.where(long).select(F.col(id_col).cast("long").alias("page"), F.sha1(html).alias("digest"))
-    groups = groups.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    linked = own.join(groups, "digest", "left")
-    linked = linked.withColumn("refers_to", F.when(F.col("original") != F.col("page"), F.col("original"))).drop("original")
+    keys = own.where(F.octet_length("payload") >= least_revisit).select("page", "digest")
+    last = keys.groupBy("digest").agg(F.max("page").alias("refers_to"))
+    revisits = keys.join(last, "digest").where("page < refers_to").distinct()
     total = pages.agg(F.sum(F.octet_length(html))).first()[0] or 0
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +109,10 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = LEAST_REVIS
             # whose record is under 16 MiB, and padding after a larger one.
             yield pa.RecordBatch.from_pydict({"member": pa.array([r.removesuffix(b"\0") for r in rows], pa.binary())})
 
-    packed = linked.repartition(max(1, -(-total // ARCHIVE_BYTES)), F.xxhash64("page")).mapInArrow(pack, "member binary")
+    # Both sides are dealt alike, so the join moves each payload once, to its archive.
+    deal = (max(1, -(-total // ARCHIVE_BYTES)), "page", "digest")
+    linked = own.repartition(*deal).join(revisits.repartition(*deal), ["page", "digest"], "left")
+    packed = linked.mapInArrow(pack, "member binary")
     packed.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
 
 
