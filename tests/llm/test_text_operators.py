@@ -70,6 +70,16 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates(docs.where("false")).count() == 0
 
 
+def test_similar_texts_are_linked_beside_a_dissimilar_one(spark):
+    rng = random.Random(10)  # A seed by which 1 and 2 agree only in bands that also hold 3.
+    say = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    shared = say(84)
+    texts = [shared + say(n) for n in (9, 9, 14)] + [say(20) for _ in range(9)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts, 1)]
+    groups = {r.doc_id: r.group_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert groups == {i: 1 if i == 2 else i for i in range(1, 13)}
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     keys = np.arange(300, dtype=np.uint64) * np.uint64(2654435761)
     weights = np.concatenate([np.ones(200), np.full(200, 2.0)]).astype(np.float32)
