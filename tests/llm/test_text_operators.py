@@ -80,6 +80,17 @@ def test_similar_texts_are_linked_beside_a_dissimilar_one(spark):
     assert groups == {i: 1 if i == 2 else i for i in range(1, 13)}
 
 
+def test_repeated_rows_stay_once(spark):
+    rng = random.Random(4)
+    say = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    again, one, other = say(60), say(60), say(60)
+    # Row 1 occurs three times; two texts share the id 2, one of them with a near copy.
+    rows = [(1, again)] * 3 + [(2, one), (2, other), (3, one + " more"), (4, say(60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = without_repeats(one_of_each_group(docs)).collect()
+    assert sorted(map(tuple, left)) == sorted([(1, again), (2, one), (2, other), rows[-1]])
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     keys = np.arange(300, dtype=np.uint64) * np.uint64(2654435761)
     weights = np.concatenate([np.ones(200), np.full(200, 2.0)]).astype(np.float32)
