@@ -1,13 +1,15 @@
-"""Licence notices in documents.
+"""Licence notices, standard headers and full licence texts in documents.
 
-Every line of a text, and the whole text, is normalised (lower case, punctuation as
-space) and compared with licence templates by the Dice coefficient of their word bigrams:
-twice the shared bigrams over the sum of both counts. A score of `threshold` bounds how
-far the two counts can lie apart, so most templates are ruled out by size alone.
+Every line of a text, the whole text, and the words from every place on, as many as a
+template has, are normalised (lower case, punctuation as space) and compared with that
+template by the Dice coefficient of their word bigrams: twice the shared bigrams over the
+sum of both counts. So a licence is found across line ends and inside longer lines too.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +18,8 @@ from pyspark.sql import types as T
 from allelescope.functions.shipping import ship_by_value
 from allelescope.llm import words as wd
 
-#: Licence and notice text. Pass others, such as full licence texts, as a parameter.
-TEMPLATES = {
+#: One-sentence notices.
+NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -27,6 +29,31 @@ TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "all-rights-reserved": "All rights reserved.",
 }
+GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} "
+    "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version. "
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details."
+)
+#: What the licences ask to be put at the top of a source file.
+HEADERS = {
+    "AGPL-3.0": GNU.format("Affero General Public License", "3"),
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+        'law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES '
+        "OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License."
+    ),
+    "GPL-2.0": GNU.format("General Public License", "2"),
+    "GPL-3.0": GNU.format("General Public License", "3"),
+    "LGPL-2.1": GNU.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0": GNU.format("Lesser General Public License", "3"),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+}
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b == 10 or b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -42,28 +69,84 @@ def dice(a: np.ndarray, b: np.ndarray) -> float:
     return 2 * int(np.minimum(count(a), count(b)).sum()) / max(len(a) + len(b), 1)
 
 
-def scan(texts: list[bytes], templates: dict[str, np.ndarray], threshold: float) -> list[dict[str, float]]:
+def default_templates() -> list[tuple[str, str]]:
+    """Name and text of all notices, headers and full licence texts that come with the library."""
+    full = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files("allelescope.llm").joinpath("licences").iterdir()]
+    return [*NOTICES.items(), *HEADERS.items(), *sorted(full)]
+
+
+def windows(hits: tuple[np.ndarray, np.ndarray, np.ndarray], held: np.ndarray, length: int, first: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Dice coefficient of a template of `length` bigrams with as many from every place on,
+    or as many as are `left` in the text that begins at `first`.
+
+    `hits`: place, value and start of its value's run for known bigrams, sorted by value and
+    place; `held`: how often the template holds each value. A bigram counts in the windows
+    that hold fewer than `held` earlier ones of its value."""
+    at, value, run = hits
+    mine = np.flatnonzero(held[value])
+    back = mine - held[value[mine]]
+    before = np.where(back >= run[mine], at[np.maximum(back, 0)], -1)
+    place = at[mine]
+    begin = np.maximum(np.maximum(before, place - length) + 1, first[place])
+    change = np.bincount(begin, minlength=len(left) + 1) - np.bincount(place + 1, minlength=len(left) + 1)
+    return 2 * np.cumsum(change)[:-1] / (np.minimum(left, length) + length)
+
+
+def scan(texts: list[bytes], templates: list[tuple[str, np.ndarray]], threshold: float) -> list[dict[str, float]]:
     """For each text, the licences found with their best score."""
-    found: list[dict[str, float]] = [{} for _ in texts]
+    found: list[list[tuple[int, int, float, str]]] = [[] for _ in texts]
+    templates = [(name, template) for name, template in templates if len(template)]
+    vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(template for _, template in templates)]))
+    helds = [np.bincount(np.searchsorted(vocabulary, template), minlength=len(vocabulary)) for _, template in templates]
     for i, j in wd.blocks(texts):
         lines = [text.translate(PLAIN).split(b"\n") for text in texts[i:j]]
         counts = np.array([len(x) for x in lines])
         words = wd.split_words([line for own in lines for line in own])
         pairs = wd.window_hashes(words.hashes, 2)
+        if not len(pairs):
+            continue
         last = np.cumsum(counts)
+        start, end = words.bounds[last - counts], words.bounds[last]
         text = np.concatenate([np.repeat(np.arange(i, j), counts), np.arange(i, j)])
-        begin = np.concatenate([words.bounds[:-1], words.bounds[last - counts]])
-        size = np.concatenate([words.bounds[1:], words.bounds[last]]) - begin - 1
-        for name, template in templates.items():
-            known = np.concatenate([[0], np.cumsum(np.isin(pairs, template))])
+        begin = np.concatenate([words.bounds[:-1], start])
+        size = np.concatenate([words.bounds[1:], end]) - begin - 1
+        owner, first = (np.repeat(x, end - start)[: len(pairs)] for x in (np.arange(i, j), start))
+        left = np.repeat(end, end - start)[: len(pairs)] - np.arange(len(pairs)) - 1
+        value = np.minimum(np.searchsorted(vocabulary, pairs), len(vocabulary) - 1)
+        at = np.flatnonzero((vocabulary[value] == pairs) & (left > 0))
+        at = at[np.argsort(value[at], kind="stable")]
+        hits = at, value[at], np.searchsorted(value[at], value[at])
+        seen = np.bincount(hits[1], minlength=len(vocabulary))
+        for (name, template), held in zip(templates, helds):
             least, most = len(template) * threshold / (2 - threshold), len(template) * (2 - threshold) / threshold
+            if np.minimum(seen, held).sum() < least:
+                # Not even all texts of the block together hold enough of it.
+                continue
+            score = windows(hits, held, len(template), first, left)
+            good = np.flatnonzero(score >= threshold)
+            # Of neighbouring places the best one stands for all.
+            runs = np.cumsum(np.diff(good, prepend=-2) > 1) + owner[good]
+            order = np.lexsort((-score[good], runs))
+            for k in good[order[np.unique(runs[order], return_index=True)[1]]].tolist():
+                found[owner[k]].append((k, k + min(int(left[k]), len(template)), float(score[k]), name))
+            known = np.zeros(len(pairs) + 1, np.int64)
+            known[at[held[hits[1]] > 0] + 1] = 1
+            known = np.cumsum(known)
             near = np.flatnonzero((size >= least) & (size <= most) & (size > 0))
             shared = known[begin[near] + size[near]] - known[begin[near]]
-            for k in near[2 * shared >= threshold * (size[near] + len(template))]:
-                score = dice(np.sort(pairs[begin[k] : begin[k] + size[k]]), template)
-                if score >= threshold:
-                    found[text[k]][name] = max(score, found[text[k]].get(name, 0.0))
-    return found
+            for k in near[2 * shared >= threshold * (size[near] + len(template))].tolist():
+                alike = dice(np.sort(pairs[begin[k] : begin[k] + size[k]]), template)
+                if alike >= threshold:
+                    found[text[k]].append((int(begin[k]), int(begin[k] + size[k]), alike, name))
+    return [best(own) for own in found]
+
+
+def best(matches: list[tuple[int, int, float, str]]) -> dict[str, float]:
+    """Best score of each name among matches (begin, end, score, name)."""
+    scores: dict[str, float] = {}
+    for _, _, score, name in matches:
+        scores[name] = max(score, scores.get(name, 0.0))
+    return scores
 
 
 def with_licences(docs: DataFrame, templates: dict[str, str] | None = None, threshold: float = 0.9, text_col: str = "text") -> DataFrame:
@@ -74,7 +157,8 @@ def with_licences(docs: DataFrame, templates: dict[str, str] | None = None, thre
     """
     for module in (wd, __name__):
         ship_by_value(module)
-    docs, known = docs.drop("licences"), {name: bigrams(text) for name, text in (templates or TEMPLATES).items()}
+    given = default_templates() if templates is None else templates.items()
+    docs, known = docs.drop("licences"), [(name, bigrams(text)) for name, text in given]
     kind = pa.list_(pa.struct([("licence", pa.string()), ("score", pa.float64())]))
 
     def find(batches):

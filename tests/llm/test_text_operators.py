@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import itertools
 import random
+import textwrap
 from collections import Counter
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from allelescope.llm import weighted_minhash as wm
 from allelescope.llm.chat_format import PARTS, chat_digests, format_chats
 from allelescope.llm.decontamination import benchmark_overlap, without_benchmark
 from allelescope.llm.language_id import learn, with_language
-from allelescope.llm.licence_scan import with_licences
+from allelescope.llm.licence_scan import HEADERS, bigrams, default_templates, dice, scan, with_licences
 from allelescope.llm.near_duplicates import near_duplicates, one_of_each_group
 from allelescope.llm.nearest_vectors import nearest
 from allelescope.llm.repeated_passages import repeated_passages, without_repeats
@@ -177,6 +178,26 @@ def test_licences_by_bigrams(spark):
     assert [[x.licence for x in r.licences] for r in with_licences(docs).orderBy("doc_id").collect()] == [["all-rights-reserved"], [], []]
 
 
+def test_licences_inside_lines_and_across_them(spark):
+    header = textwrap.fill(HEADERS["Apache-2.0"], 60, initial_indent="# ", subsequent_indent="# ")
+    full = dict(default_templates())["MIT"]
+    texts = ["Copyright 2024 Acme. All rights reserved.", f"#!/bin/sh\n{header}\necho done and more\n" * 2, f"some words before\n{full}\nand some after it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: {x.licence: x.score for x in r.licences} for r in with_licences(docs).collect()}
+    assert found == {0: {"all-rights-reserved": 1.0}, 1: {"Apache-2.0": 1.0}, 2: {"MIT": 1.0}}
+
+
+def test_windows_match_a_comparison_at_every_place():
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("abc") for _ in range(n)) for n in (40, 1, 0, 9, 60)]
+    template = bigrams("a b a b c a a")
+    for text, got in zip(texts, scan([t.encode() for t in texts], [("x", template)], 0.6)):
+        words = text.split()
+        pieces = [" ".join(words[i : i + 7]) for i in range(len(words))] + [text]
+        want = max((dice(bigrams(x), template) for x in pieces), default=0.0)
+        assert got == ({"x": pytest.approx(want)} if want >= 0.6 else {})
+
+
 def test_nearest_is_exact_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(900, 6)).round(1)
