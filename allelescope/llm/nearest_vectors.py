@@ -12,6 +12,8 @@ from allelescope.llm import vantage_tree as vt
 
 #: Vectors of a shard and queries of a block, about: what one task holds.
 SHARD, BLOCK = 8_192, 8_192
+#: Vector components that a step over tied vectors holds, about.
+TIED = 1 << 23
 
 
 def usable(vector: Column) -> Column:
@@ -30,9 +32,9 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosine of each row of `a` with the same row of `b`, summed in the order of the
-    components, so that equal vectors get equal results wherever they stand."""
-    return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+    """Cosine of each row of `a` with the same row of `b` to 12 decimals, so that rounding
+    doesn't part vectors of one direction or others that tie."""
+    return np.round((a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1))), 12) + 0.0
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float = 1.0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -67,18 +69,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
         order = np.argsort(copy.ravel(), kind="stable")
         starts = np.searchsorted(copy.ravel()[order], np.arange(len(first) + 1))
         points, asked = vectors[first], _matrix(wanted["v"])
-        units = _units(points)
-        # k + 1 distinct vectors: the query's own may be one of them.
-        found = vt.Search(units, _units(asked), k + 1, factor)
-        found.visit(vt.build(units, np.arange(len(units))), np.arange(len(asked)))
-        query, place = np.nonzero(found.row >= 0)
-        row = found.row[query, place]
-        score = cosines(asked[query], points[row])
-        many = np.minimum(starts[row + 1] - starts[row], k + 1)
-        nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        out = pd.DataFrame({"query_id": np.repeat(wanted["id"].to_numpy()[query], many), "id": ids[order[np.repeat(starts[row], many) + nth]], "score": np.repeat(score, many)})
-        out = out[out["query_id"] != out["id"]].sort_values(["query_id", "score", "id"], ascending=[True, False, True])
-        return out.groupby("query_id").head(k)
+        units, directions = _units(points), _units(asked)
+        tree = vt.build(units, np.arange(len(units)))
+
+        def ranked(query: np.ndarray, row: np.ndarray) -> pd.DataFrame:
+            score = cosines(asked[query], points[row])
+            many = np.minimum(starts[row + 1] - starts[row], k + 1)
+            nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            out = pd.DataFrame({"query_id": np.repeat(wanted["id"].to_numpy()[query], many), "id": ids[order[np.repeat(starts[row], many) + nth]], "score": np.repeat(score, many)})
+            out = out[out["query_id"] != out["id"]].sort_values(["query_id", "score", "id"], ascending=[True, False, True])
+            return out.groupby("query_id").head(k)
+
+        # k + 1 distinct vectors: the query's own may be one of them. The next one tells
+        # whether others tie with the last; then all within its distance are ranked.
+        found = vt.Search(units, directions, k + 2, factor)
+        found.visit(tree, np.arange(len(asked)))
+        last, after = found.away[:, k], found.away[:, k + 1]
+        tied = np.isfinite(after) & (after <= last + vt.SLACK)
+        query, place = np.nonzero((found.row[:, : k + 1] >= 0) & ~tied[:, None])
+        parts, open_, step = [ranked(query, found.row[query, place])], np.flatnonzero(tied), max(1, TIED // units.size)
+        for i in range(0, len(open_), step):
+            some = open_[i : i + step]
+            query, row = vt.within(tree, units, directions[some], last[some], factor)
+            parts.append(ranked(some[query], row))
+        return pd.concat(parts)
 
     keys = ["shard", "block", "dim"]
     found = points.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, result)

@@ -13,8 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 LEAF = 256
-#: Slack for rounding in distances, so that ties are never pruned.
-SLACK = 1e-6
+#: Slack for rounding in distances, so that ties are never pruned: cosines that differ by
+#: 1e-12 can lie 1.5e-6 apart in distance.
+SLACK = 3e-6
 
 
 class Node(NamedTuple):
@@ -43,9 +44,9 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class Search:
-    """Finds the `k` nearest rows for each query, and all that tie with the last of them
-    within rounding up to `k` more. `factor` multiplies the least possible distance of a
-    skipped side: 1 is exact, more skips sooner and may miss some."""
+    """Finds the `k` nearest rows for each query. Which of several that tie for the last
+    places is left open; `within` finds them all. `factor` multiplies the least possible
+    distance of a skipped side: 1 is exact, more skips sooner and may miss some."""
 
     def __init__(self, units: np.ndarray, queries: np.ndarray, k: int, factor: float = 1.0):
         self.units, self.queries, self.factor = units, queries, factor
@@ -75,3 +76,24 @@ class Search:
         best = np.argpartition(away, k - 1, axis=1)[:, :k] if away.shape[1] > k else np.argsort(away, axis=1)
         best = np.take_along_axis(best, np.argsort(np.take_along_axis(away, best, 1), axis=1), 1)
         self.away[active], self.row[active] = np.take_along_axis(away, best, 1), np.take_along_axis(row, best, 1)
+
+
+def within(node: Node | np.ndarray, units: np.ndarray, queries: np.ndarray, limits: np.ndarray, factor: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Query and row of every pair no farther apart than the query's limit, but for rounding."""
+    found = [(np.zeros(0, int), np.zeros(0, int))]
+
+    def visit(node: Node | np.ndarray, active: np.ndarray) -> None:
+        if not len(active):
+            return
+        if not isinstance(node, Node):
+            query, row = np.nonzero(distances(queries[active], units[node]) <= limits[active, None] + SLACK)
+            found.append((active[query], node[row]))
+            return
+        beyond = distances(queries[active], node.point[None])[:, 0] - node.radius
+        open_ = np.abs(beyond) * factor <= limits[active] + SLACK
+        visit(node.inside, active[(beyond <= 0) | open_])
+        visit(node.outside, active[(beyond > 0) | open_])
+
+    visit(node, np.arange(len(queries)))
+    query, row = zip(*found)
+    return np.concatenate(query), np.concatenate(row)

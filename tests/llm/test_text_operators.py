@@ -215,6 +215,14 @@ def test_nearest_is_exact_with_ties_and_odd_vectors(spark):
     assert len(got) == 18
 
 
+def test_ties_among_distinct_vectors_go_to_the_smaller_id(spark):
+    lengths = [[float(i + 1), 0.3 * (i + 1), 0.0] for i in range(300)]
+    corners = [[0.0] * i + [1.0] + [0.0] * (299 - i) for i in range(300)]
+    table = spark.createDataFrame([(999 - i, v) for i, v in enumerate(lengths + corners)], "vec_id long, embedding array<double>")
+    rows = nearest(table, table.where("vec_id in (900, 500)")).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r["vec_id"]) for r in rows] == [(500, 400 + i) for i in range(5)] + [(900, 700 + i) for i in range(5)]
+
+
 def test_archives_read_back_with_revisits(spark):
     pages = [(1, "http://a.example/ x", "p" * 1000), (2, None, "p" * 1000), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "é\r\n\r\n" * 40_000)]
     path = run_folder(spark, "archive_test")
