@@ -8,6 +8,7 @@ sum of both counts. So a licence is found across line ends and inside longer lin
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from importlib.resources import files
 
 import numpy as np
@@ -142,10 +143,18 @@ def scan(texts: list[bytes], templates: list[tuple[str, np.ndarray]], threshold:
 
 
 def best(matches: list[tuple[int, int, float, str]]) -> dict[str, float]:
-    """Best score of each name among matches (begin, end, score, name)."""
+    """Best score of each name among matches (begin, end, score, name), without those that
+    have more than half of the longer piece in common with a better match: templates can
+    differ in a version number alone."""
     scores: dict[str, float] = {}
-    for _, _, score, name in matches:
-        scores[name] = max(score, scores.get(name, 0.0))
+    kept: list[tuple[int, int, float, str]] = []
+    for match in sorted(set(matches), key=lambda x: -x[2]):
+        begin, end, score, name = match
+        # Pieces with so much in common begin less than a length apart.
+        near = kept[bisect_left(kept, (2 * begin - end,)) : bisect_left(kept, (end,))]
+        if not any(s > score and 2 * (min(end, e) - max(begin, b)) > max(end - begin, e - b) for b, e, s, _ in near):
+            insort(kept, match)
+            scores.setdefault(name, score)
     return scores
 
 

@@ -18,7 +18,7 @@ from allelescope.llm import weighted_minhash as wm
 from allelescope.llm.chat_format import PARTS, chat_digests, format_chats
 from allelescope.llm.decontamination import benchmark_overlap, without_benchmark
 from allelescope.llm.language_id import learn, with_language
-from allelescope.llm.licence_scan import HEADERS, bigrams, default_templates, dice, scan, with_licences
+from allelescope.llm.licence_scan import HEADERS, NOTICES, bigrams, default_templates, dice, scan, with_licences
 from allelescope.llm.near_duplicates import near_duplicates, one_of_each_group
 from allelescope.llm.nearest_vectors import nearest
 from allelescope.llm.repeated_passages import repeated_passages, without_repeats
@@ -198,6 +198,14 @@ def test_windows_match_a_comparison_at_every_place():
         assert got == ({"x": pytest.approx(want)} if want >= 0.6 else {})
 
 
+def test_a_piece_of_text_has_one_version():
+    known = [(name, bigrams(text)) for name, text in default_templates()]
+    second, third = NOTICES["GPL-2.0"], NOTICES["GPL-3.0"]
+    texts = [second, f"x\n{third} y", f"{second}\n{third}", HEADERS["LGPL-3.0"]]
+    found = [set(own) for own in scan([t.encode() for t in texts], known, 0.9)]
+    assert found == [{"GPL-2.0"}, {"GPL-3.0"}, {"GPL-2.0", "GPL-3.0"}, {"LGPL-3.0"}]
+
+
 def test_nearest_is_exact_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(900, 6)).round(1)
