@@ -87,6 +87,10 @@ def with_language(docs: DataFrame, network: net.Network, text_col: str = "text")
 
 
 def with_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """`docs` without those that have no language: null texts and texts without a letter."""
+    """`docs` without those that have no language: null texts and texts without a letter.
+    If no text has a label to learn from, those with letters are kept as they are."""
+    lettered = docs.where(F.col(text_col).rlike(r"\p{L}"))
+    if lettered.where(F.col(lang_col).isNotNull()).isEmpty():
+        return lettered
     labelled = with_language(docs, learn(docs, id_col, text_col, lang_col), text_col)
     return labelled.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)

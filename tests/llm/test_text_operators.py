@@ -17,7 +17,7 @@ from allelescope.llm import language_network as net
 from allelescope.llm import weighted_minhash as wm
 from allelescope.llm.chat_format import PARTS, chat_digests, format_chats
 from allelescope.llm.decontamination import benchmark_overlap, without_benchmark
-from allelescope.llm.language_id import learn, with_language
+from allelescope.llm.language_id import learn, with_known_language, with_language
 from allelescope.llm.licence_scan import HEADERS, NOTICES, bigrams, default_templates, dice, scan, with_licences
 from allelescope.llm.near_duplicates import near_duplicates, one_of_each_group
 from allelescope.llm.nearest_vectors import nearest
@@ -161,6 +161,12 @@ def test_language_network_learns_and_labels(spark):
     assert net.position_log_probabilities(model, np.frombuffer(b"abc", np.uint8)[None]).shape == (3, 1, 2)
 
 
+def test_texts_without_labels_keep_those_with_letters(spark):
+    texts = spark.createDataFrame([(1, "abc", None), (2, "12 !", None), (3, None, None)], "doc_id int, text string, lang string")
+    assert [r.doc_id for r in with_known_language(texts).collect()] == [1]
+    assert with_known_language(texts.where("false")).count() == 0
+
+
 def test_token_counts_match_a_plain_search(spark):
     pieces = {bytes([b]): -9.0 for b in range(256)} | {b"ab": -10.0, b"abc": -12.0, b" ab": -11.0, b"cab": -11.5}
 
