@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from allelescope.llm.decontamination import benchmark_overlap
 from allelescope.llm.language_id import learn, with_language
+from allelescope.llm.lexical_search import best_documents
 from allelescope.llm.licence_scan import with_licences
 from allelescope.llm.near_duplicates import near_duplicates
 from allelescope.llm.nearest_vectors import nearest
 from allelescope.llm.repeated_passages import repeated_passages
+from allelescope.llm.repeated_strings import repeated_strings
 from allelescope.llm.source_mix import with_mix
 from allelescope.llm.token_counts import read_ranks, with_token_counts
 from allelescope.llm.warc import read_archives, write_archives
@@ -86,3 +88,16 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document, named by its least id."""
     return near_duplicates(table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def string_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how many bytes repeated strings of 200 bytes or more take, in how many
+    places, and a digest of what is left."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return repeated_strings(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return best_documents(docs, table(spark, base_dir, "benchmark").select("item_id", "text"))
