@@ -15,8 +15,12 @@ import numpy as np
 
 from allelescope.llm import words as wd
 
-#: Bits of a signature for each entry, and those that an entry sets.
-BITS_PER_ENTRY, ROWS_PER_ENTRY = 16, 6
+#: Bits of a signature for each entry, and those that an entry sets: a lookup is wrong about
+#: one text in 50,000 or fewer.
+BITS_PER_ENTRY, ROWS_PER_ENTRY = 24, 10
+
+#: Text split into terms at a time.
+SPLIT_BYTES = 2 << 20
 
 TERM_BYTES = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -43,6 +47,14 @@ class Terms(NamedTuple):
 
 def text_terms(texts: list[bytes]) -> Terms:
     """Terms are runs of letters, digits and non-ASCII characters; only A to Z are lower-cased."""
+    parts = [(i, _split(texts[i:j])) for i, j in wd.blocks(texts, SPLIT_BYTES)]
+    lengths = np.zeros(len(texts), dtype=np.int64)
+    for i, part in parts:
+        lengths[i : i + len(part.lengths)] = part.lengths
+    return Terms(np.concatenate([i + p.text for i, p in parts]), np.concatenate([p.hash for _, p in parts]), np.concatenate([p.count for _, p in parts]), lengths)
+
+
+def _split(texts: list[bytes]) -> Terms:
     data = LOWER[np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)]
     inside = TERM_BYTES[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
