@@ -30,7 +30,7 @@ from allelescope.llm.saved import saved
 WINDOW = 200
 #: Text hashed at a time, segments that one task sorts, and different segments of one
 #: anchor beyond which their windows are counted instead.
-BLOCK_BYTES, SORTED_BYTES, SEGMENTS_PER_ANCHOR = 2 << 20, 2 << 20, 5000
+BLOCK_BYTES, SORTED_BYTES, SEGMENTS_PER_ANCHOR = 1 << 20, 1 << 20, 2500
 #: Hashes by which a document finds its own results again: 96 bits of its id and text.
 ROW = ("__row_a", "__row_b")
 BYTE_HASHES = wd.mixed(np.arange(1, 257, dtype=np.uint64) * wd.STEP)
@@ -95,11 +95,15 @@ def _places(text_col: str, window: int):
 def _cut_segments(text_col: str, window: int):
     def cut(batches):
         for batch in batches:
-            for text, asked in zip(_bytes(batch.column(text_col)), batch.column("__asked").to_pylist()):
-                names = ("gram", "content")
-                columns = {name: pa.array([a[name] for a in asked], pa.int64()) for name in names}
-                data = [text[a["at"] : a["at"] + a["windows"] + window - 1] for a in asked]
-                yield pa.RecordBatch.from_pydict(columns | {"data": pa.array(data, pa.binary())})
+            texts, asked = _bytes(batch.column(text_col)), batch.column("__asked")
+            for i, j in wd.blocks(texts, BLOCK_BYTES):
+                own = asked.slice(i, j - i)
+                text = np.repeat(np.arange(i, j), own.value_lengths().to_numpy())
+                wanted = own.flatten()
+                first = wanted.field("at").to_numpy()
+                last = first + wanted.field("windows").to_numpy() + window - 1
+                data = pa.array([texts[t][a:b] for t, a, b in zip(text, first, last)], pa.binary())
+                yield pa.RecordBatch.from_arrays([wanted.field("gram"), wanted.field("content"), data], names=["gram", "content", "data"])
 
     return cut
 
@@ -176,13 +180,15 @@ def repeated_strings(
     rows = docs.drop(*added).withColumns({ROW[0]: F.xxhash64(id_col, text_col), ROW[1]: F.hash(id_col, text_col)})
     place = f"{ROW[0]} bigint, {ROW[1]} int, at bigint, windows int, gram bigint, content bigint"
     places = saved(rows.select(*ROW, text_col).mapInArrow(_places(text_col, window), place), "segments")
-    common = places.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1")
+    # Saved before each join on anchors, so that a common anchor's rows can be split between tasks.
+    common = saved(places.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1"), "common-anchors")
     places = saved(places.join(common, "gram", "left_semi"), "common-segments")
 
     kinds = places.groupBy("gram", "content").agg(F.count("*").alias("places"), F.min(F.struct(*ROW, "at", "windows")).alias("sample"))
-    kinds = kinds.select("gram", "content", "places", "sample.*")
-    kinds = saved(kinds.join(kinds.groupBy("gram").agg(F.count("*").alias("kinds")), "gram"), "distinct-segments")
-    some, many = (kinds.where(F.col("kinds") > 1).where(t) for t in (F.col("kinds") <= SEGMENTS_PER_ANCHOR, F.col("kinds") > SEGMENTS_PER_ANCHOR))
+    kinds = saved(kinds.select("gram", "content", "places", "sample.*"), "distinct-segments")
+    per_anchor = saved(kinds.groupBy("gram").agg(F.count("*").alias("kinds")), "segments-per-anchor")
+    compared = kinds.join(per_anchor.where("kinds > 1"), "gram")
+    some, many = (compared.where(t) for t in (F.col("kinds") <= SEGMENTS_PER_ANCHOR, F.col("kinds") > SEGMENTS_PER_ANCHOR))
 
     def cut(wanted: DataFrame) -> DataFrame:
         asked = wanted.groupBy(*ROW).agg(F.collect_list(F.struct("gram", "content", "at", "windows")).alias("__asked"))
