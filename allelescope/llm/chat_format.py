@@ -8,7 +8,7 @@ tokenizer could take for control tokens are escaped so that they can be read bac
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
@@ -41,9 +41,26 @@ def _tokens(part: Column) -> Column:
     return F.coalesce(count, F.lit(1)).cast("long")
 
 
-def _written(part: Column) -> Column:
-    return F.when(part["type"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.coalesce(part["type"], F.lit("unknown")), F.lit("|>")))
+def _merged(parts: Column) -> Column:
+    """The parts as `text, mark`, one of them null, with neighbouring texts joined: the end
+    of one and the start of the next could make a control string together."""
+    known = lambda part: F.when(part["type"].isin("image", "audio", "document"), part["type"]).otherwise("attachment")
+
+    def add(sofar: Column, part: Column) -> Column:
+        said, last = F.coalesce(part["text"], F.lit("")), F.try_element_at(sofar, F.lit(-1))
+        joined = F.when(last["text"].isNotNull(), F.slice(sofar, 1, F.size(sofar) - 1)).otherwise(sofar)
+        text = F.struct(F.concat(F.coalesce(last["text"], F.lit("")), said).alias("text"), F.lit(None).cast("string").alias("mark"))
+        mark = F.struct(F.lit(None).cast("string").alias("text"), F.concat(F.lit("<|"), known(part), F.lit("|>")).alias("mark"))
+        return F.when(part["type"] == "text", F.concat(joined, F.array(text))).otherwise(F.concat(sofar, F.array(mark)))
+
+    return F.aggregate(parts, F.array().cast("array<struct<text:string,mark:string>>"), add)
+
+
+def _written(parts: Column) -> Column:
+    """The content of a turn, with texts escaped and a placeholder for each attachment."""
+    only = F.get(parts, F.lit(0))
+    several = F.array_join(F.transform(_merged(parts), lambda p: F.coalesce(p["mark"], escaped(p["text"]))), "")
+    return F.when((F.size(parts) == 1) & (only["type"] == "text"), escaped(F.coalesce(only["text"], F.lit("")))).otherwise(several)
 
 
 def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", parts_col: str = "parts") -> DataFrame:
@@ -52,24 +69,23 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     (type, ref, tokens; in the order of their placeholders).
 
     Turns go by number, equal numbers by role and content, and repeated rows stay. Null
-    roles, contents and texts are empty. A part of unknown size counts as one token.
+    roles, contents and texts are empty. Other kinds of part are plain attachments. A part of unknown size counts as one token.
     """
     role = escaped(F.coalesce(role_col, F.lit("")))
     parts = F.coalesce(F.col(parts_col), F.array().cast(PARTS))
-    told = turns.select(conv_col, F.struct(F.col(turn_col).alias("turn"), role.alias("role"), F.array_join(F.transform(parts, _written), "").alias("text"), F.filter(parts, lambda p: ~p["type"].eqNullSafe("text")).alias("files")).alias("t"))
-    chats = told.groupBy(conv_col).agg(F.array_sort(F.collect_list("t")).alias("t"))
+    told = turns.select(conv_col, F.struct(F.col(turn_col).alias("turn"), role.alias("role"), _written(parts).alias("text"), F.filter(parts, lambda p: ~p["type"].eqNullSafe("text")).alias("files")).alias("t"))
     head = lambda t: F.concat(F.lit(START), t["role"], F.lit(TEXT))
+    # The length of the turns before each; the spans of the assistant's texts follow from it.
+    size = F.length(head(F.col("t"))) + F.length("t.text") + len(END)
+    earlier = Window.partitionBy(conv_col).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(size).over(earlier), F.lit(0)) + F.length(head(F.col("t"))) + 1
+    placed = told.select(conv_col, "t", start.cast("int").alias("start"))
+    chats = placed.groupBy(conv_col).agg(F.array_sort(F.collect_list(F.struct("start", "t"))).alias("turns"))
+    chats = chats.select(conv_col, F.col("turns.t").alias("t"), F.filter("turns", lambda x: x["t"]["role"] == "assistant").alias("said"))
     formatted = F.array_join(F.transform("t", lambda t: F.concat(head(t), t["text"], F.lit(END))), "")
-    # Lengths of the turns so far; the spans of the assistant's texts follow from them.
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-
-    def add(sofar: Column, t: Column) -> Column:
-        start, length = sofar["at"] + F.length(head(t)), F.length(t["text"])
-        own = F.when(t["role"] == "assistant", F.array(F.struct((start + 1).alias("start"), length.alias("length")))).otherwise(F.array().cast("array<struct<start:int,length:int>>"))
-        return F.struct((start + length + len(END)).alias("at"), F.concat(sofar["spans"], own).alias("spans"))
-
+    loss = F.transform("said", lambda x: F.struct(x["start"].alias("start"), F.length(x["t"]["text"]).alias("length")))
     files = F.transform(F.flatten(F.transform("t", lambda t: t["files"])), lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), _tokens(p).alias("tokens")))
-    return chats.select(conv_col, formatted.alias("formatted"), F.aggregate("t", zero, add)["spans"].alias("loss"), files.alias("attachments"))
+    return chats.select(conv_col, formatted.alias("formatted"), loss.alias("loss"), files.alias("attachments"))
 
 
 def read_turns(formatted: Column) -> Column:

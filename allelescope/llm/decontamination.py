@@ -115,6 +115,8 @@ def benchmark_overlap(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` without contaminated documents. Rows that share an id with one go with it."""
-    hit = benchmark_overlap(docs, benchmark, id_col=id_col, text_col=text_col).where("contaminated").select(id_col)
-    return docs.join(saved(hit, "contaminated"), id_col, "left_anti").select(*docs.columns)
+    """`docs` without contaminated documents. Rows are told apart by id and text, so those
+    without an id, or with a repeated one, are each judged on their own text."""
+    keyed = docs.withColumn("__key", F.xxhash64(id_col, text_col))
+    hit = benchmark_overlap(keyed, benchmark, id_col="__key", text_col=text_col).where("contaminated").select("__key")
+    return keyed.join(saved(hit, "contaminated"), "__key", "left_anti").select(*docs.columns)

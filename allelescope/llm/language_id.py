@@ -18,20 +18,28 @@ from allelescope.llm import language_network as net
 from allelescope.llm import words as wd
 
 UNKNOWN = "und"
-#: Labelled documents of each language that the network learns from, and the letters of each.
-DOCS_PER_LANGUAGE = 300
+#: Labelled texts of each language that the network learns from, and the bytes that they take together.
+DOCS_PER_LANGUAGE, BYTES_PER_LANGUAGE = 300, 8 << 20
+#: A document is of no known language if none has at least this probability.
+LEAST_SCORE = 0.5
+#: Columns that filtering adds to the documents and drops again.
+OWN = ("__lang_pred", "__lang_score")
 
 
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          docs_per_language: int = DOCS_PER_LANGUAGE, steps: int = 1000) -> net.Network:
-    """Train on at most `docs_per_language` whole texts of each language, chosen by a hash
-    of their id. Rows without text or label are left out. Fails if there is no label."""
-    ranked = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(id_col, lang_col)
-    chosen = usable.withColumn("nth", F.row_number().over(ranked)).where(F.col("nth") <= docs_per_language)
-    sample = labelled.select(id_col, lang_col, text_col).join(F.broadcast(chosen), [id_col, lang_col]).select(lang_col, text_col).collect()
-    if not sample:
-        raise ValueError("no labelled text to learn languages from")
+          docs_per_language: int = DOCS_PER_LANGUAGE, bytes_per_language: int = BYTES_PER_LANGUAGE, steps: int = 1000) -> net.Network:
+    """Train on at most `docs_per_language` whole texts of each language that hold at most
+    `bytes_per_language` together, chosen by a hash of their id. Repeated rows count once;
+    rows without text or label are left out. Without any label the network knows no language."""
+    size = F.octet_length(text_col)
+    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & (size <= bytes_per_language))
+    keys = {"lang": F.col(lang_col), "order": F.xxhash64(id_col), "text_hash": F.xxhash64(text_col)}
+    ranked = Window.partitionBy("lang").orderBy("order", "text_hash")
+    rows = usable.select(*(c.alias(name) for name, c in keys.items()), size.alias("size"))
+    first = rows.distinct().withColumn("nth", F.row_number().over(ranked)).where(F.col("nth") <= docs_per_language)
+    chosen = first.withColumn("sofar", F.sum("size").over(ranked)).where(F.col("sofar") <= bytes_per_language).select(*keys)
+    texts = usable.select(*(c.alias(name) for name, c in keys.items()), F.col(text_col).alias("text"))
+    sample = texts.join(F.broadcast(chosen), [*keys]).dropDuplicates([*keys]).orderBy(*keys).select("lang", "text").collect()
     counts: dict[str, dict[bytes, int]] = {}
     for lang, text in sample:
         own = counts.setdefault(lang, {})
@@ -48,49 +56,61 @@ def pooled(network: net.Network, texts: list[bytes]) -> np.ndarray:
         words = wd.split_words(texts[i:j])
         _, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         scores = net.word_scores(network, np.frombuffer(words.data, np.uint8), words.starts[first], words.ends[first])
-        sums = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores[inverse], axis=0)])
-        parts.append(sums[words.bounds[1:]] - sums[words.bounds[:-1]])
+        # One language at a time: a table of all words and languages would be the largest array here.
+        text = np.repeat(np.arange(j - i), np.diff(words.bounds))
+        parts.append(np.stack([np.bincount(text, own[inverse], j - i) for own in scores.T], axis=1))
     total = np.concatenate(parts)
     total = np.exp(total - total.max(axis=1, keepdims=True))
     return total / total.sum(axis=1, keepdims=True)
 
 
-def with_language(docs: DataFrame, network: net.Network, text_col: str = "text") -> DataFrame:
-    """`docs` with `lang_pred` and `score`, the probability of that language.
+def with_language(docs: DataFrame, network: net.Network, text_col: str = "text", added: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """`docs` with its predicted language and the probability of that language.
 
-    A null text and one without any letter are `und` with score 0. Ties go to the language
-    that comes first by name. Columns named like the new ones are replaced.
+    A null text and one without any letter are `und` with score 0; so is everything if the
+    network knows no language. Ties go to the language that comes first by name. `added`
+    names the new columns; columns of those names are replaced.
     """
+    name, chance = added
+    if not network.languages:
+        return docs.drop(*added).withColumns({chance: F.lit(0.0), name: F.lit(UNKNOWN)})
     for module in (wd, net, __name__):
         ship_by_value(module)
-    letters = docs.drop("lang_pred", "score").withColumn(
-        "score", F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).cast("double")
+    letters = docs.drop(*added).withColumn(
+        chance, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).cast("double")
     )
 
     def label(tables):
         for table in tables:
             texts = [t or b"" for t in table.column(text_col).cast(pa.large_binary()).to_pylist()]
             chances = pooled(network, texts)
-            known = np.asarray(table.column("score")) > 0
+            known = np.asarray(table.column(chance)) > 0
             best = chances.argmax(axis=1) if len(texts) else np.zeros(0, int)
             names = [network.languages[k] if ok else UNKNOWN for k, ok in zip(best, known)]
             score = np.where(known, chances[np.arange(len(texts)), best], 0.0)
-            columns = table.drop_columns(["score"])
-            yield columns.append_column("score", pa.array(score)).append_column("lang_pred", pa.array(names, pa.string()))
+            columns = table.drop_columns([chance])
+            yield columns.append_column(chance, pa.array(score)).append_column(name, pa.array(names, pa.string()))
 
     def batches(items):
         for table in label(pa.Table.from_batches([batch]) for batch in items):
             yield from table.to_batches()
 
-    schema = T.StructType([*letters.drop("score").schema.fields]).add("score", "double").add("lang_pred", "string")
+    schema = T.StructType([*letters.drop(chance).schema.fields]).add(chance, "double").add(name, "string")
     return letters.mapInArrow(batches, schema)
 
 
-def with_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """`docs` without those that have no language: null texts and texts without a letter.
-    If no text has a label to learn from, those with letters are kept as they are."""
-    lettered = docs.where(F.col(text_col).rlike(r"\p{L}"))
-    if lettered.where(F.col(lang_col).isNotNull()).isEmpty():
-        return lettered
-    labelled = with_language(docs, learn(docs, id_col, text_col, lang_col), text_col)
-    return labelled.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+def with_known_language(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+    languages: list[str] | None = None, least_score: float = LEAST_SCORE,
+) -> DataFrame:
+    """`docs` whose predicted language is one of `languages` (None: any that has labels) with
+    a probability of at least `least_score`. Null texts and texts without a letter go.
+
+    If no text has a label to learn from, all that have letters stay as they are.
+    """
+    network = learn(docs, id_col, text_col, lang_col)
+    if not network.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    wanted = network.languages if languages is None else languages
+    labelled = with_language(docs, network, text_col, OWN)
+    return labelled.where(F.col(OWN[0]).isin(wanted) & (F.col(OWN[1]) >= least_score)).select(*docs.columns)

@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from allelescope.functions.bounded import broadcast_if_small
 from allelescope.functions.shipping import ship_by_value
 from allelescope.llm import bit_slices as bs
 from allelescope.llm import words as wd
@@ -36,7 +37,7 @@ from allelescope.llm.saved import saved
 TERM = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 #: Text of one index block, queries that a search handles together, and texts whose bounds
 #: are summed at a time.
-BLOCK_BYTES, QUERIES_AT_ONCE, TEXTS_AT_ONCE = 16 << 20, 1000, 512
+BLOCK_BYTES, QUERIES_AT_ONCE, TEXTS_AT_ONCE = 8 << 20, 1000, 512
 #: Two independent hashes of a text find it again.
 TEXT_KEY = ("text_a", "text_b")
 
@@ -210,7 +211,8 @@ def candidates(index: DataFrame, queries: Queries, corpus: Corpus, k: int, bars:
 def exact_scores(docs: DataFrame, found: DataFrame, terms: list[dict[bytes, int]], corpus: Corpus) -> DataFrame:
     """`found` with the `score` of each row, from the text itself. Equal texts are scored once."""
     asked = found.groupBy(*TEXT_KEY).agg(F.collect_set("query").alias("queries"))
-    texts = docs.join(asked, list(TEXT_KEY)).dropDuplicates(TEXT_KEY)
+    # Few candidates go to the texts; many meet them in a shuffle.
+    texts = docs.join(broadcast_if_small(asked, row_bytes=256), list(TEXT_KEY)).dropDuplicates(TEXT_KEY)
 
     def score(batches):
         for batch in batches:

@@ -26,15 +26,19 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors whose largest component is 1 or -1, to 50 binary places. Those of one direction
+    become equal, and no product of their components is too large for a double."""
+    return np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * 2.0**50) / 2.0**50 + 0.0
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosine of each row of `a` with the same row of `b` to 12 decimals, so that rounding
-    doesn't part vectors of one direction or others that tie."""
-    return np.round((a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1))), 12) + 0.0
+    """Cosine of each row of `a` with the same row of `b`."""
+    return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float = 1.0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -46,13 +50,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
     compared. Fewer candidates than `k` give fewer rows, none give none.
 
     Each shard meets each block of queries in one task, so memory is bounded at any size.
-    Equal vectors of a shard are searched once and stand for their k + 1 smallest ids:
+    Of several queries with one id the least vector counts; each row of `vectors` is a
+    candidate of its own. Vectors of one direction tie exactly, whatever their lengths.
+    Vectors of one direction in a shard are searched once and stand for their k + 1 smallest ids:
     no other copy can be among the k nearest.
     """
     for module in (vt, __name__):
         ship_by_value(module)
     columns = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), F.size(vector_col).alias("dim")]
     points, asked = (df.where(usable(F.col(vector_col))).select(*columns) for df in (vectors, queries))
+    # One query for each id, so that no neighbour is listed twice.
+    asked = asked.groupBy("id").agg(F.min(F.struct("v", "dim")).alias("q")).select("id", "q.*")
     shards, blocks = (max(1, -(-df.count() // size)) for df, size in ((points, SHARD), (asked, BLOCK)))
     shard, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.xxhash64("id"), F.lit(blocks))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
@@ -64,11 +72,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
         if own.empty or wanted.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype({"query_id": "int64", "id": "int64"})
         own = own.sort_values("id")
-        vectors, ids = _matrix(own["v"]) + 0.0, own["id"].to_numpy()
+        vectors, ids = _scaled(_matrix(own["v"])), own["id"].to_numpy()
         _, first, copy = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
         order = np.argsort(copy.ravel(), kind="stable")
         starts = np.searchsorted(copy.ravel()[order], np.arange(len(first) + 1))
-        points, asked = vectors[first], _matrix(wanted["v"])
+        points, asked = vectors[first], _scaled(_matrix(wanted["v"]))
         units, directions = _units(points), _units(asked)
         tree = vt.build(units, np.arange(len(units)))
 

@@ -127,4 +127,6 @@ def with_mix(
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The documents that the mix takes, with `copies` (long): how often each is taken.
     `options` are those of `with_mix`."""
-    return with_mix(docs, **options).where(F.col("copies") > 0).drop("size", "source_size", "target")
+    own = {name: f"__own_{name}" for name in ("size", "source_size", "target") if name in docs.columns}
+    taken = with_mix(docs.withColumnsRenamed(own), **options).where(F.col("copies") > 0)
+    return taken.drop("size", "source_size", "target").withColumnsRenamed({new: name for name, new in own.items()})

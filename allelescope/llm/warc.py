@@ -25,14 +25,14 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "2000-01-01T00:00:00Z"
 
 
-def record(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = DATE) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = DATE) -> bytes:
     """One record as a gzip member of its own. A revisit has the HTTP headers alone; its
     Content-Length there still tells the size of the full payload."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + (payload if refers_to is None else b"")
     target = "".join(c for c in url or "about:blank" if c > " ")
     fields = {
-        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page}>", "WARC-Date": date,
+        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>", "WARC-Date": date,
         "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Block-Digest": f"sha1:{hashlib.sha1(block).hexdigest()}",
         "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block)),
     }
@@ -79,7 +79,8 @@ def read_records(archive: bytes) -> Iterator[dict]:
         wrong = hashlib.sha1(block).hexdigest() != fields["warc-block-digest"].removeprefix("sha1:")
         if wrong or not revisit and hashlib.sha1(payload).hexdigest() != digest:
             raise ValueError(f"record {fields['warc-record-id']} does not match its digest")
-        number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+        named = {name: fields.get(name, "").strip("<>").rpartition(":")[2] for name in ("warc-record-id", "warc-refers-to")}
+        number = lambda name: int(named[name]) if named[name] else None
         yield {
             "page_id": number("warc-record-id"), "url": fields["warc-target-uri"], "record_type": fields["warc-type"],
             "refers_to": number("warc-refers-to"), "payload_digest": digest,
@@ -92,7 +93,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = LEAST_REVIS
 
     Null html is an empty payload, a null url `about:blank`. Of equal payloads of at least
     `least_revisit` bytes the row with the largest id is the response. Ids must be whole
-    numbers. An empty table gives a folder without records.
+    numbers; a row without one is stored as a response without a number. An empty table gives a folder without records.
     """
     ship_by_value(__name__)
     html = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
