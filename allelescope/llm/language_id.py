@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from allelescope.functions.shipping import ship_by_value
 from allelescope.llm import language_network as net
@@ -76,27 +75,20 @@ def with_language(docs: DataFrame, network: net.Network, text_col: str = "text",
         return docs.drop(*added).withColumns({chance: F.lit(0.0), name: F.lit(UNKNOWN)})
     for module in (wd, net, __name__):
         ship_by_value(module)
-    letters = docs.drop(*added).withColumn(
-        chance, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).cast("double")
-    )
-
-    def label(tables):
-        for table in tables:
-            texts = [t or b"" for t in table.column(text_col).cast(pa.large_binary()).to_pylist()]
-            chances = pooled(network, texts)
-            known = np.asarray(table.column(chance)) > 0
-            best = chances.argmax(axis=1) if len(texts) else np.zeros(0, int)
-            names = [network.languages[k] if ok else UNKNOWN for k, ok in zip(best, known)]
-            score = np.where(known, chances[np.arange(len(texts)), best], 0.0)
-            columns = table.drop_columns([chance])
-            yield columns.append_column(chance, pa.array(score)).append_column(name, pa.array(names, pa.string()))
-
-    def batches(items):
-        for table in label(pa.Table.from_batches([batch]) for batch in items):
-            yield from table.to_batches()
-
-    schema = T.StructType([*letters.drop(chance).schema.fields]).add(chance, "double").add(name, "string")
-    return letters.mapInArrow(batches, schema)
+
+    # Only texts go to Python and only labels come back, not the rest of the row.
+    @F.arrow_udf("struct<name: string, chance: double>")
+    def label(texts: pa.Array) -> pa.Array:
+        chances = pooled(network, [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()])
+        best = chances.argmax(axis=1)
+        names = pa.array(network.languages, pa.string()).take(pa.array(best))
+        return pa.StructArray.from_arrays([names, pa.array(chances[np.arange(len(best)), best])], ["name", "chance"])
+
+    known = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    labelled = docs.drop(*added).withColumn("__label", label(text_col))
+    return labelled.withColumns({
+        chance: F.when(known, F.col("__label.chance")).otherwise(0.0), name: F.when(known, F.col("__label.name")).otherwise(UNKNOWN),
+    }).drop("__label")
 
 
 def with_known_language(
