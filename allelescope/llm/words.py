@@ -7,10 +7,12 @@ does not depend on how many texts a task has; one very long text makes a block o
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
 SPACE = np.zeros(256, dtype=bool)
@@ -39,6 +41,17 @@ def blocks(texts: Sequence[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[t
         size += len(text) + 1
     if size:
         yield start, len(texts)
+    hand_back()
+
+
+def hand_back() -> None:
+    """Return memory to the system that work on large arrays has freed. Workers live on
+    between tasks, and the C library and Arrow would keep it from other stages. Does nothing
+    where the C library can't."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
