@@ -76,8 +76,7 @@ def _hit_windows(texts: list[bytes], window: int, distinct: np.ndarray, shared:
 
 
 def _rows(columns: dict) -> pa.Table:
-    kinds = {"piece": pa.int64(), "bucket": pa.int64(), "level": pa.int32()}
-    return pa.table({k: pa.array(v, kinds.get(k, pa.binary())) for k, v in columns.items()})
+    return pa.table({k: pa.array(v, pa.int32() if k in ("piece", "bucket", "level") else pa.binary()) for k, v in columns.items()})
 
 
 def _piece_of(table: pa.Table) -> int:
@@ -98,9 +97,11 @@ def repeated_passages(
     """
     for module in (wd, sk, __name__):
         ship_by_value(module)
-    spark = docs.sparkSession
-    bits = sk.bucket_bits(spark, docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0)
-    dealt = sk.dealt(docs.drop(*added), id_col, sk.piece_count(spark))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    pieces = sk.piece_count(docs.sparkSession, size)
+    bits = sk.bucket_bits(pieces, size)
+    # By text too: rows without an id, or with a repeated one, would else meet in one piece.
+    dealt = sk.dealt(docs.drop(*added), [id_col, text_col], pieces)
 
     def probes(table: pa.Table) -> pa.Table:
         keys, anchors = _all_probes(_texts(table, text_col), window)
@@ -142,10 +143,10 @@ def repeated_passages(
 
     schema = T.StructType([*dealt.drop(sk.PIECE).schema.fields]).add(added[0], "long").add(added[1], "long").add(added[2], "string")
     by_piece = dealt.groupBy(sk.PIECE)
-    hits = sk.shared_keys(by_piece.applyInArrow(probes, sk.SENT), 4)
-    wide = by_piece.cogroup(hits.groupBy("piece")).applyInArrow(extensions, sk.SENT)
-    answers = hits.unionByName(sk.shared_keys(wide, 8))
-    return by_piece.cogroup(answers.groupBy("piece")).applyInArrow(removal, schema)
+    hits = sk.shared_keys(by_piece.applyInArrow(probes, sk.SENT), 4, bits)
+    wide = by_piece.cogroup(sk.by_piece(hits, pieces)).applyInArrow(extensions, sk.SENT)
+    answers = hits.unionByName(sk.shared_keys(wide, 8, bits))
+    return by_piece.cogroup(sk.by_piece(answers, pieces)).applyInArrow(removal, schema)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:

@@ -11,24 +11,26 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-SENT = "piece long, bucket long, level int, keys binary, anchors binary, repeats binary"
-ANSWERED = "piece long, bucket long, level int, shared binary"
+SENT = "piece int, bucket int, level int, keys binary, anchors binary, repeats binary"
+ANSWERED = "piece int, bucket int, level int, shared binary"
+#: Text that a piece holds at most, if documents are small beside it.
+PIECE_BYTES = 64 << 20
 
 
-def piece_count(spark: SparkSession) -> int:
-    """Pieces to deal documents into: twice `spark.sql.shuffle.partitions`, so that a
-    piece is half of what one task is meant to hold."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def piece_count(spark: SparkSession, text_bytes: int) -> int:
+    """Pieces to deal documents into, each the work of one task: twice
+    `spark.sql.shuffle.partitions`, and more if they would hold over `PIECE_BYTES`."""
+    return max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // PIECE_BYTES))
 
 
-def bucket_bits(spark: SparkSession, text_bytes: int) -> int:
+def bucket_bits(pieces: int, text_bytes: int) -> int:
     """Leading key bits that choose the bucket. A bucket serves about 8 MB of text, so rows
     between pieces and buckets don't get too small; there are 64 or more, and no more than
     pieces beyond that."""
-    return (max(64, min(piece_count(spark), text_bytes >> 23)) - 1).bit_length()
+    return (max(64, min(pieces, text_bytes >> 23)) - 1).bit_length()
 
 
 def sent_keys(piece: int, level: int, keys: np.ndarray, anchors: np.ndarray | None, bits: int, width: int) -> dict:
@@ -82,10 +84,10 @@ def _answer(width: int):
     return answer
 
 
-def shared_keys(sent: DataFrame, width: int) -> DataFrame:
+def shared_keys(sent: DataFrame, width: int, bits: int) -> DataFrame:
     """For every row of `SENT`, which of its keys occur elsewhere too (or twice in its own
     piece) and have an anchor among their occurrences. Columns: `ANSWERED`."""
-    return sent.groupBy("bucket").applyInArrow(_answer(width), ANSWERED)
+    return sent.repartitionById(1 << bits, F.col("bucket")).groupBy("bucket").applyInArrow(_answer(width), ANSWERED)
 
 
 def read_answer(answers: pa.Table, level: int, distinct: np.ndarray, bits: int) -> np.ndarray:
@@ -104,6 +106,13 @@ def read_answer(answers: pa.Table, level: int, distinct: np.ndarray, bits: int)
 PIECE = "__piece"
 
 
-def dealt(docs: DataFrame, id_col: str, pieces: int) -> DataFrame:
-    """`docs` with the piece of each document, by its id, as column `PIECE`."""
-    return docs.withColumn(PIECE, F.pmod(F.xxhash64(F.col(id_col)), F.lit(pieces)))
+def dealt(docs: DataFrame, id_cols: list[str], pieces: int) -> DataFrame:
+    """`docs` with the piece of each document, by a hash of `id_cols`, as column `PIECE`.
+    Every piece is a partition of its own, so no task gets several by chance."""
+    piece = F.pmod(F.xxhash64(*id_cols), F.lit(pieces)).cast("int")
+    return docs.withColumn(PIECE, piece).repartitionById(pieces, F.col(PIECE))
+
+
+def by_piece(answers: DataFrame, pieces: int) -> GroupedData:
+    """Answers grouped by piece, in the partitions of `dealt`."""
+    return answers.repartitionById(pieces, F.col("piece")).groupBy("piece")
