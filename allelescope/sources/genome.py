@@ -17,6 +17,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -112,35 +113,27 @@ def _read_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"genome_build": b.genome_build, "chrom": b.chrom, "tile": b.tile, "seq": seqs})
 
 
-def fasta_index(spark: SparkSession, fasta_paths: dict[str, str]) -> DataFrame:
-    """The ``.fai`` rows of every build's FASTA file, with build and path."""
+def fasta_index(spark: SparkSession, fasta_paths: dict[str, str | list[str]]) -> DataFrame:
+    """The ``.fai`` rows of every build's FASTA files, with build and path."""
     parts = []
-    for build, path in fasta_paths.items():
-        fai = spark.read.csv(path + ".fai", sep="\t", schema=FAI_SCHEMA)
-        parts.append(
-            fai.select(
-                F.lit(build).alias("genome_build"),
-                F.lit(path).alias("path"),
-                F.lit(path.endswith((".gz", ".bgz"))).alias("bgzip"),
-                "*",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for build, paths in fasta_paths.items():
+        files = [paths] if isinstance(paths, str) else paths
+        fai = spark.read.csv([path + ".fai" for path in files], sep="\t", schema=FAI_SCHEMA)
+        path = F.regexp_replace(F.input_file_name(), r"\.fai$", "")
+        parts.append(fai.select(F.lit(build).alias("genome_build"), path.alias("path"), path.rlike(r"\.b?gz$").alias("bgzip"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def ingest_fasta(
     spark: SparkSession,
-    fasta_paths: dict[str, str],
+    fasta_paths: dict[str, str | list[str]],
     tile_width: int = TILE_WIDTH,
     tiles_per_task: int = TILES_PER_TASK,
 ) -> DataFrame:
-    """Tiles ``(genome_build, chrom, tile, seq)`` of indexed FASTA files, one per build.
+    """Tiles ``(genome_build, chrom, tile, seq)`` of indexed FASTA files.
 
-    ``fasta_paths`` maps a build name to its FASTA file; ``<file>.fai`` (and for bgzip
-    files ``<file>.gzi``) must sit beside it. Tile ``t`` covers 0-based positions
+    ``fasta_paths`` maps a build name to its FASTA file, or to several that hold some
+    chromosomes each; ``<file>.fai`` (and for bgzip files ``<file>.gzi``) must sit beside it. Tile ``t`` covers 0-based positions
     ``[t * tile_width, (t + 1) * tile_width)``; the last tile of a sequence is shorter.
     """
     index = fasta_index(spark, fasta_paths)
