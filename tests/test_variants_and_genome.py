@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from allelescope.operators import genome as G
 from allelescope.operators import variants as V
+from allelescope.queries import long_allele_windows
 
 SPEC_CUTOFF = V.DatasetSpec("d_cut", "hg38", "d_cut.tsv", "chr", "pos", "a1", "a2", "eff", "p", 6.0, None, "used")
 SPEC_LABEL = V.DatasetSpec("d_lab", "hg38", "d_lab.tsv", "chr", "pos", "a1", "a2", "eff", None, None, "label", "used")
@@ -125,3 +126,17 @@ def test_outside_genome_and_mismatch(spark):
     assert out == {3: "unknown_chrom", 4: "beyond_end"}
     mism = {r.row_id: r.genome_base for r in G.allele_genome_mismatch(variants, genome).collect()}
     assert mism == {2: "C"}
+
+
+def test_long_windows_are_cut_after_the_last_shuffle(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large to broadcast
+    try:
+        windows = long_allele_windows(spark, sf0001)
+        plan = windows._jdf.queryExecution().executedPlan().toString()
+        assert "AS window1" in plan and "Exchange" not in plan.split("AS window1")[0]
+        lengths = {r.model: r.window_length for r in spark.read.parquet(f"{sf0001}/model_conventions.parquet").collect()}
+        rows = windows.where("window1 is not null").collect()
+        assert rows and all(len(r.window1) == len(r.window2) == lengths[r.model] for r in rows)
+        assert len({(r.model, r.row_id) for r in rows}) == len(rows)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
