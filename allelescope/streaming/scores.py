@@ -51,7 +51,7 @@ def start_scoring(
     conventions: DataFrame,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = upsert.BATCH_BYTES,
     key_buckets: int = KEY_BUCKETS,
 ) -> StreamingQuery:
     """Start the stream over Parquet prediction files in ``source_dir``; it processes
@@ -59,7 +59,7 @@ def start_scoring(
     ``key_buckets`` splits each job's folder of the score table (fixed per table)."""
     stream = (
         spark.readStream.schema(PREDICTION_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
 

@@ -16,6 +16,9 @@ changed keys. Readers drop the bucket column.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -26,6 +29,13 @@ from ..session import checkpoint_root
 # Partition column that splits each partition by a hash of the key.
 BUCKET_COL = "key_bucket"
 
+# Files that a stream takes at a time. A batch costs a new version of every partition it
+# touches, so many small files go together instead of one by one.
+BATCH_BYTES = 1 << 30
+
+# Rows of a partition that one task writes.
+ROWS_PER_FILE = 1_000_000
+
 
 def latest_per_key(df: DataFrame, key_cols: list[str], order_col: str) -> DataFrame:
     """The row with the largest ``order_col`` per key (ties carry equal values)."""
@@ -56,7 +66,23 @@ def upsert_latest(
     touched = fresh.select(*parts).distinct()
     existing = read_current(spark, table_path, fresh.schema, parts, only=touched)
     merged = latest_per_key(existing.unionByName(fresh), key_cols, order_col)
-    write_version(merged, table_path, parts)
+    write_version(_by_partition(merged, existing.select(*parts).unionByName(fresh.select(*parts)), parts, key_cols), table_path, parts, holds=touched)
+
+
+def _by_partition(df: DataFrame, rows: DataFrame, parts: list[str], key_cols: list[str]) -> DataFrame:
+    """``df`` with the rows of each partition in one task, so that a task writes few files
+    and not one in every partition. Several tasks share a partition of more than
+    ``ROWS_PER_FILE`` rows. ``rows`` holds a row of ``parts`` for each row to expect."""
+    own = [F.col(c).alias(f"_key{i}") for i, c in enumerate(parts)]
+    sizes = rows.groupBy(*own).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_shares"))
+    folders, shares = sizes.agg(F.count("*"), F.sum("_shares")).first()
+    tasks = min(max(1, shares or 0), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if shares == folders or not folders:
+        return df.repartition(tasks, *parts)
+    large = F.broadcast(sizes.where("_shares > 1"))
+    matches = [df[c].eqNullSafe(large[f"_key{i}"]) for i, c in enumerate(parts)]
+    share = F.pmod(F.hash(*key_cols), F.coalesce("_shares", F.lit(1)))
+    return df.join(large, reduce(and_, matches), "left").repartition(tasks, *parts, share).select(*df.columns)
 
 
 def read_table(spark: SparkSession, table_path: str, schema, partition_cols: list[str]) -> DataFrame:

@@ -55,3 +55,15 @@ def test_latest_version_wins_replays_change_nothing_and_nothing_is_rewritten(spa
     for v in versions:
         leaves = {p for p in new if p.startswith(v + os.sep)}
         assert 1 <= len(leaves) <= 2 and all(os.sep + "job=007" + os.sep in p for p in leaves)
+
+
+def test_one_task_writes_a_partition_unless_it_is_large(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_FILE", 100)
+    table = os.path.join(run_folder(spark, "upsert_test"), uuid.uuid4().hex)
+    rows = [(f"j{j}", k, 0.0, 1) for j in range(12) for k in range(500 if j == 0 else 50)]
+    for _ in range(2):
+        upsert.upsert_latest(spark.createDataFrame(rows, SCHEMA).repartition(8), table, ["job", "k"], "t", ["job"])
+    files = {path: len(names) for path, names in _files(table).items()}
+    assert len(files) == 24
+    assert all((1 < n <= 5) if "job=j0" in path.split(os.sep) else n == 1 for path, n in files.items())
+    assert sorted(tuple(r) for r in upsert.read_table(spark, table, SCHEMA, ["job"]).collect()) == sorted(rows)
