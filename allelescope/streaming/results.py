@@ -43,13 +43,13 @@ def parsed_versions(records: DataFrame) -> DataFrame:
 
 
 def start_collecting(
-    spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str, bytes_per_batch: int = upsert.BATCH_BYTES
 ) -> StreamingQuery:
     """Start the stream from Parquet record files in ``source_dir``; it processes what
     is there and stops (``availableNow``); start it again to take newer files."""
     stream = (
         spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime
+
 from allelescope.operators import results as RR
+from allelescope.session import run_folder
 from allelescope.sources.records import read_record_files, write_record_files
+from allelescope.streaming.results import RECORD_SCHEMA, current_results, start_collecting
 
 
 def test_files_are_read_as_they_are_now(spark, tmp_path):
@@ -26,3 +31,15 @@ def test_files_are_read_as_they_are_now(spark, tmp_path):
     write_record_files(spark.createDataFrame(rows, "run_id string, file_name string, content string"), str(tmp_path / "runs"))
     good, _ = statuses()
     assert good == {("r1", "a.result.json"): "success", ("r1", "b.result.json"): "success", ("r2", "a.result.json"): None}
+
+
+def test_small_files_are_collected_together(spark):
+    root = run_folder(spark, "small_files")
+    source, table, checkpoint = (os.path.join(root, name) for name in ("files", "results", "checkpoint"))
+    # Made-up result files.
+    records = [(i, "r", f"{i}.result.json", datetime(2026, 3, 2), '{"status": "success"}') for i in range(30)]
+    spark.createDataFrame(records, RECORD_SCHEMA).repartition(6).write.parquet(source)
+    stream = start_collecting(spark, source, table, checkpoint)
+    stream.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in stream.recentProgress) == 1
+    assert current_results(spark, table).count() == 30
