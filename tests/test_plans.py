@@ -7,6 +7,7 @@ import io
 from contextlib import redirect_stdout
 
 from allelescope import queries
+from allelescope.operators.metrics import correlation_metrics
 
 
 def _plan(df) -> str:
@@ -46,3 +47,10 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     # Ten rows that are each a tenth of the byte bound plus one byte are too wide.
     assert broadcast_if_small(df, row_bytes=MAX_BROADCAST_BYTES // 10 + 1) is df
     assert broadcast_if_small(df, row_bytes=MAX_BROADCAST_BYTES // 10) is not df
+
+
+def test_no_task_holds_two_metrics_rankings_at_once(spark):
+    """Each ranking pass is finished and saved, however many metrics a caller joins."""
+    rows = spark.createDataFrame([(1, float(i), float(i % 3)) for i in range(9)], "g int, x double, y double")
+    values, swapped = (correlation_metrics(df, ["g"], x="x", y="y") for df in (rows, rows.withColumn("x", -rows["x"])))
+    assert "Window" not in _plan(values.join(swapped, "g"))
