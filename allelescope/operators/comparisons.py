@@ -12,7 +12,7 @@ Spearman ranks are exact and no group is sorted in one task however large it is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .metrics import METRIC_COLUMNS, ROWS_PER_BUCKET, correlation_metrics
@@ -53,20 +53,25 @@ def model_agreement(scores_by_pos: DataFrame, jobs: DataFrame, rows_per_bucket:
     variant lines collapse first, map side), so equal lines have exactly equal means.
     Both steps group by line and keep the ``row_id`` partitioning of the score rows.
     """
-    site = ["dataset", "accession", "assay"]
-    lines = scores_by_pos.join(jobs.select("job_pos", "model", *site), "job_pos").where(_usable(F.col("logfc")))
+    site = Window.partitionBy("dataset", "accession", "assay")
+    # Rows carry numbers for the site and for the model in it; the names are joined at the end.
+    numbered = jobs.select(
+        "job_pos", *AGREEMENT_GROUP, F.min("job_pos").over(site).alias("site"), F.dense_rank().over(site.orderBy("model")).alias("nth")
+    )
+    lines = scores_by_pos.join(numbered.select("job_pos", "site", "nth"), "job_pos").where(_usable(F.col("logfc")))
     # One log fold change per model and line; repeated variant lines carry the same one.
-    per_model = lines.groupBy("row_id", *site, "model").agg(F.max("logfc").alias("v"))
-    per_line = per_model.groupBy("row_id", *site).agg(F.sort_array(F.collect_list(F.struct("model", "v"))).alias("m"))
+    per_model = lines.groupBy("row_id", "site", "nth").agg(F.max("logfc").alias("v"))
+    per_line = per_model.groupBy("row_id", "site").agg(F.sort_array(F.collect_list(F.struct("nth", "v"))).alias("m"))
 
     def against_others(own: Column) -> Column:
-        others = F.filter("m", lambda o: o["model"] != own["model"])
+        others = F.filter("m", lambda o: o["nth"] != own["nth"])
         total = F.aggregate(others, F.lit(0.0), lambda t, o: t + o["v"])
-        return F.struct(own["model"].alias("model"), own["v"].alias("x"), (total / F.size(others)).alias("y"))
+        return F.struct(own["nth"].alias("nth"), own["v"].alias("x"), (total / F.size(others)).alias("y"))
 
-    shared = per_line.where(F.size("m") > 1).select(*site, F.explode(F.transform("m", against_others)).alias("p"))
-    m = correlation_metrics(shared.select(*site, "p.*"), list(AGREEMENT_GROUP), x="x", y="y", rows_per_bucket=rows_per_bucket)
-    return m.select(*AGREEMENT_GROUP, F.col("n_valid").alias("n_shared"), *METRIC_COLUMNS)
+    shared = per_line.where(F.size("m") > 1).select("site", F.explode(F.transform("m", against_others)).alias("p"))
+    m = correlation_metrics(shared.select("site", "p.*"), ["site", "nth"], x="x", y="y", rows_per_bucket=rows_per_bucket)
+    names = numbered.select("site", "nth", *AGREEMENT_GROUP).distinct()
+    return m.join(names, ["site", "nth"]).select(*AGREEMENT_GROUP, F.col("n_valid").alias("n_shared"), *METRIC_COLUMNS)
 
 
 def variant_disagreement(scores_by_pos: DataFrame, jobs: DataFrame) -> DataFrame:

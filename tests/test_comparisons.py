@@ -152,3 +152,16 @@ def test_large_group_ranking_gives_the_same_metrics(spark):
             for u, v in zip(a, b):
                 assert _close(u, v) if isinstance(u, float) else u == v
 
+
+
+def test_model_agreement_ranks_rows_without_names(spark, monkeypatch):
+    """Names of sites and models would multiply the memory of a ranking."""
+    seen, metrics = [], C.correlation_metrics
+
+    def recorded(rows, *args, **kw):
+        seen.extend(kind for _, kind in rows.dtypes)
+        return metrics(rows, *args, **kw)
+
+    monkeypatch.setattr(C, "correlation_metrics", recorded)
+    assert C.model_agreement(_scores(spark, {}), _jobs(spark)).count()
+    assert seen and "string" not in seen
