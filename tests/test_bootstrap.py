@@ -13,6 +13,7 @@ import random
 import statistics
 
 import numpy as np
+import pyarrow as pa
 
 from allelescope.operators import bootstrap as B
 
@@ -86,3 +87,26 @@ def test_weights_follow_poisson_one(spark):
     first = sorted(tuple(r) for r in w.where("row_id < 50 AND b < 3").collect())
     assert first == sorted(tuple(r) for r in again.collect())
     assert first != sorted(tuple(r) for r in other.collect())
+
+
+def test_drawn_weights_are_those_of_the_copied_rows(spark):
+    keys = [0, 1, -5, 2**40, None]
+    rows = spark.createDataFrame([(k,) for k in keys], "row_id long")
+    want = {(r.row_id, r.b): r.w for r in B.bootstrap_weights(rows, 40, seed=3).collect()}
+    column = pa.chunked_array([pa.array(keys, pa.int64())])
+    assert {(k, b): w for b in range(40) for k, w in zip(keys, B.drawn_weights(column, b, 3))} == want
+
+
+def test_jobs_of_any_size_get_the_same_replicates(spark):
+    """Weighted pairs of one task, and copied rows that many tasks rank."""
+    rng = random.Random(5)
+    rows = [(job, i, float(rng.randint(-4, 4)), rng.gauss(0, 1)) for job, n in ((0, 30), (1, 8), (2, 2)) for i in range(n)]
+    rows += [(0, 40, math.inf, 1.0), (0, None, 2.0, 0.5), (1, 41, None, 1.0), (1, 42, NAN, 1.0)]
+    scores = spark.createDataFrame(rows, "job_pos int, row_id long, logfc double, effect_size double")
+    small, large, mixed = (
+        {(r.job_pos, r.b): r[2:] for r in B.replicate_metrics(scores, 12, 3, rows_per_job=most).collect()} for most in (100, 0, 10)
+    )
+    assert small.keys() == large.keys() == mixed.keys()
+    for key, values in small.items():
+        np.testing.assert_allclose(values, large[key], atol=1e-9)
+        np.testing.assert_allclose(values, mixed[key], atol=1e-9)
