@@ -10,11 +10,17 @@ the idempotent upsert let it restart without losing or double-counting rows.
 
 from __future__ import annotations
 
+import math
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import JOB_KEY
 from ..operators import scores as S
+from ..plans.sinks import is_committed
 from . import upsert
 
 PREDICTION_SCHEMA = (
@@ -29,10 +35,35 @@ SCORE_TABLE_SCHEMA = (
 
 SCORE_COLUMNS = (*JOB_KEY, "row_id", "chrom", "start", "allele1", "allele2", "effect_size", "logfc")
 
-# Each job's rows are split into this many folders by a hash of the line, so a
-# batch rewrites only the folders of the lines it changes, not a whole large job.
+# Each job's rows are split into folders of about this many by a hash of the line, so a
+# batch rewrites only the folders of the lines it changes, not a whole large job, and
+# small jobs aren't scattered over many files.
+ROWS_PER_KEY_BUCKET = 100_000
+
+# Folders for each job in tables that don't say how many they have.
 KEY_BUCKETS = 16
 
+# Folder of a score table that says into how many folders a job is split.
+BUCKET_COUNT = "_key_buckets"
+
+
+def key_bucket_count(spark: SparkSession, table_path: str, variant_set: DataFrame, wanted: int | None = None) -> int:
+    """Into how many folders the table at ``table_path`` splits each job. A new table gets
+    ``wanted``, or as many as the largest dataset needs, and keeps that number for good."""
+    path = os.path.join(table_path, BUCKET_COUNT)
+    try:
+        return spark.read.schema("n INT").parquet(path).first()["n"]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    if is_committed(spark, table_path):
+        return wanted or KEY_BUCKETS
+    if wanted is None:
+        largest = variant_set.groupBy("dataset").count().agg(F.max("count")).first()[0] or 0
+        wanted = max(1, math.ceil(largest / ROWS_PER_KEY_BUCKET))
+    spark.range(1).select(F.lit(wanted).alias("n")).write.parquet(path)
+    return wanted
+
 
 def batch_scores(preds: DataFrame, variant_set: DataFrame, jobs: DataFrame, conventions: DataFrame) -> DataFrame:
     """Score rows of one batch of predictions, with the ``scored_at`` they came from."""
@@ -52,11 +83,13 @@ def start_scoring(
     table_path: str,
     checkpoint_path: str,
     bytes_per_batch: int = upsert.BATCH_BYTES,
-    key_buckets: int = KEY_BUCKETS,
+    key_buckets: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over Parquet prediction files in ``source_dir``; it processes
     what is there and stops (``availableNow``); start it again for newer files.
-    ``key_buckets`` splits each job's folder of the score table (fixed per table)."""
+    ``key_buckets`` splits each job's folder of a new score table; by default the number
+    follows the size of the variant set."""
+    key_buckets = key_bucket_count(spark, table_path, variant_set, key_buckets)
     stream = (
         spark.readStream.schema(PREDICTION_SCHEMA)
         .option("maxBytesPerTrigger", bytes_per_batch)
