@@ -24,7 +24,7 @@ from allelescope.functions.shipping import ship_by_value
 from allelescope.llm import shared_keys as sk
 from allelescope.llm import weighted_minhash as wm
 from allelescope.llm import words as wd
-from allelescope.llm.components import components
+from allelescope.llm.components import components, contracted, rough_components
 from allelescope.llm.saved import saved
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -124,7 +124,8 @@ def _shared_weight(sets: DataFrame) -> DataFrame:
     how that weight spreads over `PARTS` parts of all keys. Two sets have no more in common
     than the lesser of their shared weights, in all and in each part."""
     size = sets.agg(F.sum(F.octet_length("keys"))).first()[0] or 0
-    pieces = sk.piece_count(sets.sparkSession, size)
+    # A piece of less than a megabyte would cost more than its work.
+    pieces = min(sk.piece_count(sets.sparkSession, size), 1 + (size >> 20))
     bits = sk.bucket_bits(pieces, size)
     dealt = sk.dealt(sets, ["id"], pieces).groupBy(sk.PIECE)
 
@@ -189,6 +190,9 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, similarity:
     links, groups, tested = None, None, None
     step = 0
     while step <= ROUNDS:
+        if links is not None:
+            # Rough groups spare most comparisons; only the last round is worth complete ones.
+            groups = rough_components(links) if step < ROUNDS else components(links)
         grouped = members.withColumn("group", F.col("id"))
         if groups is not None:
             grouped = members.join(groups, members["id"] == groups["node"], "left").select("band", "id", F.coalesce("component", "id").alias("group"))
@@ -226,11 +230,11 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, similarity:
         step += 1
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = saved(_similar(pairs, sets, similarity), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
+        links = contracted(found if links is None else links.unionByName(found))
 
     least = firsts.select("node", F.struct(F.col("first").alias("id"), "node").alias("kept"))
-    if groups is not None:
+    if links is not None:
+        groups = components(links)
         linked = groups.select("node", "component").unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
         named = linked.join(least, "node").groupBy("component").agg(F.min("kept").alias("named"))
         least = least.join(linked.join(named, "component"), "node", "left").select("node", F.coalesce("named", "kept").alias("kept"))

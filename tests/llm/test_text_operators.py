@@ -16,6 +16,7 @@ import pytest
 from allelescope.llm import language_network as net
 from allelescope.llm import weighted_minhash as wm
 from allelescope.llm.chat_format import PARTS, chat_digests, format_chats
+from allelescope.llm.components import components, contracted, rough_components
 from allelescope.llm.decontamination import benchmark_overlap, without_benchmark
 from allelescope.llm.language_id import learn, with_known_language, with_language
 from allelescope.llm.licence_scan import HEADERS, NOTICES, bigrams, default_templates, dice, scan, with_licences
@@ -254,3 +255,14 @@ def test_damaged_records_are_refused():
         list(read_records(whole[:-12]))
     with pytest.raises(ValueError):
         list(read_records(record(1, "u", b"text", "0" * 40, None)))
+
+
+def test_contracted_links_keep_components_apart_and_whole(spark):
+    """Links of a long chain and a star, contracted round by round as new ones come in."""
+    chain, star = [(i, i + 1) for i in range(1, 12)], [(20, i) for i in range(21, 30)]
+    edges = contracted(spark.createDataFrame(chain[::2] + star, "a long, b long"))
+    side = lambda node: node < 20
+    assert all(side(r.node) == side(r.component) for r in rough_components(edges).collect())
+    edges = contracted(edges.unionByName(spark.createDataFrame(chain[1::2], "a long, b long")))
+    found = {r.node: r.component for r in components(edges).collect()}
+    assert found == {i: 1 for i in range(2, 13)} | {i: 20 for i in range(21, 30)}
