@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents by weighted similarity of their five-word shingles.
 
-1. Shingles that a third of all documents hold, such as site-wide notices, weigh less
-   (inverse document frequency); all others weigh 1 an occurrence, growing with the logarithm.
+1. A shingle weighs the less the more different documents hold it (inverse document
+   frequency, see `shingle_frequency`), and grows with the logarithm of its occurrences.
 2. Samples whose chance to agree is the weighted Jaccard similarity are joined to bands;
    texts that agree in a band are candidates. Exact copies count as one text.
 3. Candidates are compared exactly. First each text of a band meets one other, chosen anew
@@ -13,8 +13,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 
 from allelescope.functions.shipping import ship_by_value
 from allelescope.llm import shared_keys as sk
+from allelescope.llm import shingle_frequency as sf
 from allelescope.llm import weighted_minhash as wm
 from allelescope.llm import words as wd
 from allelescope.llm.components import components, contracted, rough_components
@@ -30,15 +29,13 @@ from allelescope.llm.saved import saved
 SHINGLE, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 share one of 14 bands of 4 samples with probability 0.9994.
 BANDS, ROWS = 14, 4
-#: Share of all documents from which on a shingle weighs less than 1.
-COMMON = 1 / 3
 #: Parts of the shingle keys by which to limit what two texts can have in common.
 PARTS = 64
 #: Rounds in which texts meet one text of each band, before the rest is compared.
 ROUNDS = 4
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
+def _texts(batch: pa.RecordBatch | pa.Table) -> list[bytes]:
     return [t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
 
 
@@ -47,76 +44,52 @@ def _node(text: str) -> Column:
     return F.xxhash64(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
 
-NOTHING = (np.zeros(0, np.uint64), np.zeros(0, np.float32))
-
-
-def common_shingles(docs: DataFrame, size: int, share: float = COMMON) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and weights of the shingles that at least `share` of all documents hold.
-
-    A block of texts reports the shingles that half of `share` of its own documents hold. Those
-    reports add up to half of `share` of all for every common shingle, so there are at most
-    2 / share times as many candidates as an average document has shingles. They are
-    then counted over all documents."""
-    total = docs.count()
+def weighted_bands(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """id, node of the text, the key of each band (none for a text without words), and the
+    level of each shingle (null: all 0); and the weight that a shingle has at each level."""
+    docs = docs.select("id", _node("text").alias("node"), "text")
+    total, text_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    weights = sf.level_weights(total)
+    pieces = sk.piece_count(docs.sparkSession, text_bytes)
+    bits = sk.bucket_bits(pieces, text_bytes)
+    dealt = sk.dealt(docs, ["id", "node"], pieces).groupBy(sk.PIECE)
 
-    def reports(batches):
-        for batch in batches:
-            for _, sets in wm.shingle_sets(_texts(batch), size, NOTHING):
-                found, held = np.unique(sets.keys, return_counts=True)
-                often = held >= share / 2 * (len(sets.bounds) - 1)
-                yield pa.RecordBatch.from_pydict({"key": found[often].astype(np.int64), "n": held[often]})
-
-    def counts(batches):
-        for batch in batches:
-            held = np.zeros(len(candidates), dtype=np.int64)
-            for _, sets in wm.shingle_sets(_texts(batch), size, NOTHING):
-                at = np.minimum(np.searchsorted(candidates, sets.keys), len(candidates) - 1)
-                held += np.bincount(at[candidates[at] == sets.keys], minlength=len(candidates))
-            yield pa.RecordBatch.from_pydict({"key": candidates.astype(np.int64), "n": held})
-
-    def held_by(func, least: float) -> list:
-        return docs.select("text").mapInArrow(func, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("key").collect()
-
-    candidates = np.array([row["key"] for row in held_by(reports, max(2, share / 2 * total))], dtype=np.uint64)
-    if not len(candidates):
-        return NOTHING
-    found = held_by(counts, share * total)
-    weights = [math.log(1 + total / row["n"]) / math.log(1 + 1 / share) for row in found]
-    return np.array([row["key"] for row in found], dtype=np.uint64), np.array(weights, dtype=np.float32)
-
-
-def band_keys(docs: DataFrame, size: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """id, node of the text, and the key of each band (none for a text without words)."""
+    def send(table: pa.Table) -> pa.Table:
+        return sf.sent(table.column(sk.PIECE)[0].as_py(), [sets for _, sets in wm.shingle_sets(_texts(table), size)], bits)
 
-    def bands(batches):
-        for batch in batches:
-            texts, keys = _texts(batch), []
-            for _, sets in wm.shingle_sets(texts, size, common):
-                drawn = wm.samples(sets, BANDS * ROWS).astype(np.uint64)
-                joined = np.stack([wd.window_hashes(drawn[:, b * ROWS : (b + 1) * ROWS].ravel(), ROWS)[::ROWS] for b in range(BANDS)], axis=1)
-                joined = wd.mixed(joined + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-                keys += [row if some else [] for row, some in zip(joined.tolist(), np.diff(sets.bounds) > 0)]
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "node": batch.column("node"), "bands": pa.array(keys, pa.list_(pa.int64()))})
+    def bands(table: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, found = [], []
+        blocks = [sets for _, sets in wm.shingle_sets(_texts(table), size)]
+        for sets, levels in zip(blocks, sf.levels_of(answers, blocks, bits)):
+            drawn = wm.samples(sets._replace(weights=sets.weights * weights[levels]), BANDS * ROWS).astype(np.uint64)
+            joined = np.stack([wd.window_hashes(drawn[:, b * ROWS : (b + 1) * ROWS].ravel(), ROWS)[::ROWS] for b in range(BANDS)], axis=1)
+            joined = wd.mixed(joined + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            keys += [row if some else [] for row, some in zip(joined.tolist(), np.diff(sets.bounds) > 0)]
+            found += [levels[a:b].tobytes() if levels[a:b].any() else None for a, b in zip(sets.bounds, sets.bounds[1:])]
+        return pa.table({"id": table.column("id"), "node": table.column("node"), "bands": pa.array(keys, pa.list_(pa.int64())), "levels": pa.array(found, pa.binary())})
 
-    return docs.select("id", _node("text").alias("node"), "text").mapInArrow(bands, "id long, node long, bands array<long>")
+    answers = dealt.applyInArrow(send, sf.SENT).repartitionById(1 << bits, F.col("bucket")).groupBy("bucket").applyInArrow(sf.answered, sf.ANSWERED)
+    return dealt.cogroup(sk.by_piece(answers, pieces)).applyInArrow(bands, "id long, node long, bands array<long>, levels binary"), weights
 
 
-def _sets(docs: DataFrame, size: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """id, shingles (sorted 32-bit keys) and their weights (null: all 1)."""
+def _sets(docs: DataFrame, size: int, level_weights: np.ndarray) -> DataFrame:
+    """id, shingles (sorted 32-bit keys) and their weights (null: all 1). `docs`: id, text, levels."""
 
     def pack(batches):
         for batch in batches:
-            keys, weights = [], []
-            for _, sets in wm.shingle_sets(_texts(batch), size, common):
+            keys, weights, levels = [], [], batch.column("levels").to_pylist()
+            for i, sets in wm.shingle_sets(_texts(batch), size):
                 short = (sets.keys >> np.uint64(8)).astype(np.uint32)
-                for a, b in zip(sets.bounds, sets.bounds[1:]):
+                for k, (a, b) in enumerate(zip(sets.bounds, sets.bounds[1:]), start=i):
+                    heavy = sets.weights[a:b]
+                    if levels[k] is not None:
+                        heavy = heavy * level_weights[np.frombuffer(levels[k], np.uint8)]
                     own, first = np.unique(short[a:b], return_index=True)
-                    heavy = sets.weights[a:b][first]
                     keys.append(own.tobytes())
-                    weights.append(None if (heavy == 1).all() else heavy.tobytes())
+                    weights.append(None if (heavy == 1).all() else heavy[first].tobytes())
             yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "keys": pa.array(keys, pa.binary()), "weights": pa.array(weights, pa.binary())})
 
-    return docs.select("id", "text").mapInArrow(pack, "id long, keys binary, weights binary")
+    return docs.select("id", "text", "levels").mapInArrow(pack, "id long, keys binary, weights binary")
 
 
 def _shared_weight(sets: DataFrame) -> DataFrame:
@@ -172,20 +145,20 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, similarity: float) -> DataFrame:
     """id, node and `kept` for every row: the least (id, node) of its group."""
-    for module in (wd, wm, sk, __name__):
+    for module in (wd, wm, sk, sf, __name__):
         ship_by_value(module)
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    common = common_shingles(own, size)
-    banded = saved(band_keys(own, size, common), "bands")
-    firsts = banded.where(F.size("bands") > 0).groupBy("node").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
+    banded, weights = weighted_bands(own, size)
+    banded = saved(banded, "bands")
+    firsts = banded.where(F.size("bands") > 0).groupBy("node").agg(F.min("id").alias("first"), F.first("bands").alias("bands"), F.first("levels").alias("levels"))
     members = firsts.select("first", F.col("node").alias("id"), F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = saved(members.join(shared, "band"), "band-members")
     # Candidates grow with the corpus, so this join is not left to a broadcast at any size.
-    candidates = members.select("first", "id").distinct().hint("merge")
+    candidates = firsts.select("first", F.col("node").alias("id"), "levels").join(members.select("id").distinct(), "id", "left_semi").hint("merge")
     members = members.select("band", "id")
     texts = own.select(F.col("id").alias("first"), _node("text").alias("id"), "text")
-    sets = saved(_sets(texts.join(candidates, ["first", "id"], "left_semi"), size, common).dropDuplicates(["id"]), "shingle-sets")
+    sets = saved(_sets(texts.join(candidates, ["first", "id"]), size, weights).dropDuplicates(["id"]), "shingle-sets")
 
     links, groups, tested = None, None, None
     step = 0
@@ -209,8 +182,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, similarity:
             if grouped.isEmpty():
                 break
             every = F.collect_list("band").over(Window.partitionBy("id"))
-            weights = _shared_weight(sets.join(grouped.select("id").distinct().hint("merge"), "id", "left_semi"))
-            grouped = saved(grouped.join(weights, "id").withColumn("bands", every), "open-bands")
+            held = _shared_weight(sets.join(grouped.select("id").distinct().hint("merge"), "id", "left_semi"))
+            grouped = saved(grouped.join(held, "id").withColumn("bands", every), "open-bands")
             renamed = {"id": "x", "group": "own", "total": "size", "common": "most", "spread": "spread_x", "bands": "bands_x"}
             outside = grouped.where(F.col("group") != F.col("main.group")).select("band", *(F.col(a).alias(b) for a, b in renamed.items()))
             once = (F.col("x") < F.col("id")) | (F.col("group") == F.col("main.group"))

@@ -82,6 +82,19 @@ def test_similar_texts_are_linked_beside_a_dissimilar_one(spark):
     assert groups == {i: 1 if i == 2 else i for i in range(1, 13)}
 
 
+def test_shingles_weigh_less_the_more_different_documents_hold_them(spark):
+    rng = random.Random(6)
+    say = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    # 1 and 2 are one text under different notices, each of which 15 of 72 documents hold too.
+    body, notices, copied = say(100), [say(14), say(14)], say(100)
+    texts = [f"{body} {notice}" for notice in notices] + [f"{say(40)} {notices[i % 2]}" for i in range(30)]
+    # A large group of near copies keeps the weight of what it shares.
+    texts += [f"{copied} {say(8)}" for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates(docs).collect()}
+    assert groups == {i: 1 if i == 2 else min(i, 33) for i in range(1, 73)}
+
+
 def test_repeated_rows_stay_once(spark):
     rng = random.Random(4)
     say = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
