@@ -93,6 +93,7 @@ def test_shingles_weigh_less_the_more_different_documents_hold_them(spark):
     docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
     groups = {r.doc_id: r.group_id for r in near_duplicates(docs).collect()}
     assert groups == {i: 1 if i == 2 else min(i, 33) for i in range(1, 73)}
+    assert sorted(r.doc_id for r in one_of_each_group(docs).collect()) == [1, *range(3, 34)]
 
 
 def test_repeated_rows_stay_once(spark):
