@@ -7,6 +7,7 @@ from datetime import datetime
 
 from allelescope.operators import results as RR
 from allelescope.session import run_folder
+from allelescope.sources import records as files
 from allelescope.sources.records import read_record_files, write_record_files
 from allelescope.streaming.results import RECORD_SCHEMA, current_results, start_collecting
 
@@ -33,6 +34,25 @@ def test_files_are_read_as_they_are_now(spark, tmp_path):
     assert good == {("r1", "a.result.json"): "success", ("r1", "b.result.json"): "success", ("r2", "a.result.json"): None}
 
 
+def test_many_tasks_write_files_and_any_storage_gets_the_same(spark, tmp_path, monkeypatch):
+    # Made-up result files, some with names that need care and some without content.
+    rows = [(f"run {i % 3}:é", f"job{i}=x.result.json", None if i == 5 else f'{{"n": "{i}é"}}') for i in range(40)]
+    records = spark.createDataFrame(rows, "run_id string, file_name string, content string")
+
+    def written(name):
+        spark.sparkContext.setJobGroup(name, name)
+        write_record_files(records, str(tmp_path / name))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(name) for s in tracker.getJobInfo(job).stageIds]
+        assert tracker.getStageInfo(max(stages)).numTasks > 1
+        return sorted(map(tuple, read_record_files(spark, str(tmp_path / name)).select("run_id", "file_name", "content").collect()))
+
+    mounted = written("mounted")
+    monkeypatch.setattr(files, "_mounted", lambda spark, folder: None)
+    assert written("elsewhere") == mounted and len(mounted) == 40
+
+
 def test_small_files_are_collected_together(spark):
     root = run_folder(spark, "small_files")
     source, table, checkpoint = (os.path.join(root, name) for name in ("files", "results", "checkpoint"))
